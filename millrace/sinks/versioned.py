@@ -1,0 +1,64 @@
+"""A keyed table kept as numbered Parquet snapshots: ``<root>/v=<n>/``.
+
+An upsert reads the newest complete snapshot, merges a batch into it and writes snapshot
+``n + 1``; Spark's job commit writes ``_SUCCESS`` last, so a snapshot without it is an
+interrupted write and is ignored (and replaced if that version is written again).  Writing
+version ``n`` twice with the same input gives the same snapshot, which makes replayed
+streaming micro-batches and rerun daily merges harmless.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace import session
+
+_VERSION = re.compile(r"v=(\d+)$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version}"
+
+    def versions(self) -> list[int]:
+        """Complete snapshots, oldest first."""
+        out = []
+        for info in session.list_dir(self.spark, self.root):
+            m = _VERSION.search(info.path.rstrip("/"))
+            if info.is_dir and m and session.exists(self.spark, info.path + "/_SUCCESS"):
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def latest(self) -> int | None:
+        v = self.versions()
+        return v[-1] if v else None
+
+    def has(self, version: int) -> bool:
+        return session.exists(self.spark, self.path(version) + "/_SUCCESS")
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest() if version is None else version
+        return None if v is None else self.spark.read.parquet(self.path(v))
+
+    def commit(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(version))
+
+    def upsert(self, batch: DataFrame, version: int,
+               merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
+        """Merge ``batch`` into the newest snapshot below ``version`` and commit ``version``.
+
+        Returns False (and does nothing) when ``version`` is already committed.
+        """
+        if self.has(version):
+            return False
+        older = [v for v in self.versions() if v < version]
+        current = self.read(older[-1]) if older else None
+        self.commit(merge(current, batch), version)
+        return True
