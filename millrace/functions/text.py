@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, StringType
 WHITESPACE_CLASS = "[ \\t\\n\\r\\f]"
 WORD_PATTERN = "[^ \\t\\n\\r\\f]+"
 INT_PATTERN = "\\A[+-]?[0-9]+\\z"
-DECIMAL_PATTERN = "\\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
+DECIMAL_PATTERN = "\\A[+-]?[0-9]+([.][0-9]+)?\\z"
 
 
 def _col(c: Column | str) -> Column:

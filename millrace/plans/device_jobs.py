@@ -25,6 +25,8 @@ from millrace.operators.aggregates import top_n_per_group
 from millrace.operators.joins import maybe_broadcast
 from millrace.operators.profiles import merge_states, profile_state, profiles
 from millrace.plans.common import output_dir
+from millrace.plans.sql_text import device_key as key_sql
+from millrace.plans.sql_text import load_date as date_sql
 from millrace.sinks.files import write_parquet
 from millrace.sinks.versioned import VersionedTable
 from millrace.sources.files import read_table
@@ -233,3 +235,87 @@ def device_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "device_info")
     return rows.groupBy("data_date", "src_file").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each result, used by the tests.
+# ---------------------------------------------------------------------------
+
+_KEY = key_sql()
+_KEYED = f"(SELECT *, {_KEY} AS k FROM device_info WHERE {_KEY} IS NOT NULL)"
+_CITY = "(CASE WHEN lower(trim(city, ' ')) <> '' THEN lower(trim(city, ' ')) END)"
+_OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
+_VALID_IP = f"coalesce(regexp_full_match(ip, '{_OCTET}[.]{_OCTET}[.]{_OCTET}[.]{_OCTET}'), false)"
+
+ROWS_PER_SOURCE_FILE_SQL = """
+SELECT data_date, src_file, count(*)::BIGINT AS n_rows FROM device_info GROUP BY 1, 2"""
+
+DAILY_ACTIVE_SQL = f"""
+SELECT data_date, count(DISTINCT {_KEY})::BIGINT AS active_devices, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE trim(device_id, ' ') = '00000000-0000-0000-0000-000000000000')::BIGINT AS zero_id_rows
+FROM device_info GROUP BY data_date"""
+
+OS_SHARE_SQL = f"""
+WITH r AS (SELECT data_date, k, coalesce(lower(os), 'unknown') AS os FROM {_KEYED}),
+d AS (SELECT data_date, count(DISTINCT k) AS n FROM r GROUP BY 1)
+SELECT r.data_date, r.os, count(DISTINCT r.k)::BIGINT AS devices, (count(DISTINCT r.k) / any_value(d.n))::DOUBLE AS share
+FROM r JOIN d USING (data_date) GROUP BY 1, 2"""
+
+APP_INSTALLS_SQL = f"""
+SELECT app, count(DISTINCT k)::BIGINT AS devices FROM (SELECT k, unnest(app_list) AS app FROM {_KEYED}) GROUP BY app"""
+
+TOP_APPS_PER_CITY_SQL = f"""
+SELECT city, rank, app, devices FROM (
+  SELECT city, app, devices, row_number() OVER (PARTITION BY city ORDER BY devices DESC, app)::INTEGER AS rank
+  FROM (SELECT city, app, count(DISTINCT k)::BIGINT AS devices
+        FROM (SELECT {_CITY} AS city, k, unnest(app_list) AS app FROM {_KEYED}) WHERE city IS NOT NULL
+        GROUP BY 1, 2))
+WHERE rank <= 10"""
+
+TAG_DEVICES_SQL = f"""
+SELECT tag, list_sort(list_distinct(list(k))) AS devices, count(DISTINCT k)::BIGINT AS n_devices
+FROM (SELECT k, unnest(tags) AS tag FROM {_KEYED}) GROUP BY tag"""
+
+LATE_ROWS_SQL = f"""
+SELECT data_date, date_diff('day', CAST(last_seen AS DATE), {date_sql()})::INTEGER AS lag_days, count(*)::BIGINT AS rows
+FROM device_info WHERE CAST(last_seen AS DATE) < {date_sql()} GROUP BY 1, 2"""
+
+FIRST_SEEN_COHORTS_SQL = f"""
+WITH d AS (SELECT DISTINCT k, data_date FROM {_KEYED}),
+c AS (SELECT k, min(data_date) AS cohort_date FROM d GROUP BY k)
+SELECT cohort_date, date_diff('day', {date_sql('cohort_date')}, {date_sql('d.data_date')})::INTEGER AS day_offset,
+       count(*)::BIGINT AS devices
+FROM d JOIN c USING (k) GROUP BY 1, 2"""
+
+IP_PREFIX_COUNTS_SQL = f"""
+SELECT CASE WHEN {_VALID_IP} THEN regexp_extract(ip, '^([0-9]+[.][0-9]+[.][0-9]+)[.]', 1) END AS ip_prefix,
+       count(DISTINCT {_KEY})::BIGINT AS devices, count(*)::BIGINT AS rows
+FROM device_info GROUP BY 1"""
+
+APP_PAIRS_SQL = f"""
+WITH a AS (SELECT DISTINCT k, unnest(app_list) AS app FROM {_KEYED})
+SELECT x.app AS app_a, y.app AS app_b, count(*)::BIGINT AS devices
+FROM a x JOIN a y ON x.k = y.k AND x.app < y.app GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+ROW_PROBLEMS_SQL = f"""
+SELECT device_id, data_date, src_file, last_seen, list_filter([
+  CASE WHEN device_id IS NULL OR NOT regexp_full_match(trim(device_id, ' '),
+       '[0-9A-Fa-f]{{8}}-[0-9A-Fa-f]{{4}}-[0-9A-Fa-f]{{4}}-[0-9A-Fa-f]{{4}}-[0-9A-Fa-f]{{12}}') THEN 'bad_device_id' END,
+  CASE WHEN trim(device_id, ' ') = '00000000-0000-0000-0000-000000000000' THEN 'zero_device_id' END,
+  CASE WHEN coalesce(lower(os) NOT IN ('android', 'ios'), true) THEN 'bad_os' END,
+  CASE WHEN ip IS NOT NULL AND NOT {_VALID_IP} THEN 'bad_ip' END,
+  CASE WHEN CAST(last_seen AS DATE) < {date_sql()} THEN 'late_row' END], lambda x: x IS NOT NULL) AS problems
+FROM device_info"""
+
+DISTINCT_DEVICE_ROWS_SQL = "SELECT DISTINCT * FROM device_info"
+
+ALL_DEVICE_ROWS_SQL = "SELECT * FROM device_info"
+
+PROFILES_SQL = f"""
+SELECT k AS device_key, c.os, c.os_version, c.brand, c.model, c.city, c.ip, c.app_list, c.tags,
+       first_seen, c.last_seen, days_seen, c.data_date AS updated_date
+FROM (SELECT k, arg_max({{'os': lower(os), 'os_version': os_version, 'brand': brand, 'model': model, 'city': city,
+                          'ip': ip, 'app_list': app_list, 'tags': tags, 'last_seen': last_seen, 'data_date': data_date}},
+                         {{'a': last_seen, 'b': data_date, 'c': src_file}}) AS c,
+             min(first_seen) AS first_seen, count(DISTINCT data_date)::BIGINT AS days_seen
+      FROM {_KEYED} GROUP BY k)"""

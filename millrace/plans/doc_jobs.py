@@ -10,6 +10,7 @@ from millrace.operators.indexing import term_index
 from millrace.operators.parsing import doc_text_lines
 from millrace.operators.similarity import near_duplicates
 from millrace.plans.common import output_dir, quarantine, read_tab_lines
+from millrace.plans.sql_text import java_split, words
 from millrace.sinks.files import write_lines
 from millrace.sources.files import read_line_table
 
@@ -56,3 +57,25 @@ def doc_term_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_docs(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of documents whose word-shingle sets are estimated at least ``threshold`` alike."""
     return near_duplicates(documents(spark, data_dir), "doc", "text", threshold)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each result, used by the tests.
+# ---------------------------------------------------------------------------
+
+_DOC_FIELDS = f"""(SELECT f[1] AS doc, f[2] AS text FROM (
+    SELECT CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, '[\t]+$', '') = '' THEN []::VARCHAR[]
+                ELSE string_split(regexp_replace(line, '[\t]+$', ''), chr(9)) END AS f FROM doc_lines)
+    WHERE len(f) >= 2)"""
+
+TERM_POSTINGS_SQL = f"""
+SELECT term, string_agg(doc, ' ' ORDER BY doc) AS docs
+FROM (SELECT doc, unnest(list_distinct({java_split('text', ' ')})) AS term FROM {_DOC_FIELDS}) GROUP BY term"""
+
+TERM_TFIDF_SQL = f"""
+WITH d AS (SELECT substr(line, 1, strpos(line, chr(9)) - 1) AS doc, substr(line, strpos(line, chr(9)) + 1) AS text
+           FROM doc_lines WHERE strpos(line, chr(9)) > 1),
+tf AS (SELECT doc, term, count(*)::BIGINT AS tf FROM (SELECT doc, unnest({words('text')}) AS term FROM d) GROUP BY 1, 2),
+df AS (SELECT term, count(*)::BIGINT AS df FROM tf GROUP BY term),
+n AS (SELECT count(DISTINCT doc) AS n FROM tf)
+SELECT tf.doc, tf.term, tf.tf, df.df, tf.tf * ln((SELECT n FROM n) / df.df) AS tfidf FROM tf JOIN df USING (term)"""

@@ -57,3 +57,30 @@ def frequent_item_pairs(spark: SparkSession, data_dir: str, support: float = PAI
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, support: float = ITEMSET_SUPPORT) -> DataFrame:
     return mine_itemsets(item_sets(spark, data_dir), support)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each result, used by the tests.
+# ---------------------------------------------------------------------------
+
+_LISTS = """(SELECT path, "offset", f[1] AS id, string_split(f[2], ',') AS items
+    FROM (SELECT path, "offset", string_split(line, '|') AS f FROM keyed_lists) WHERE len(f) >= 2)"""
+
+ITEM_POSTINGS_SQL = f"""
+SELECT item, string_agg(id, ',' ORDER BY id) AS ids
+FROM (SELECT id, unnest(items) AS item FROM {_LISTS}) GROUP BY item"""
+
+MERGED_LISTS_SQL = f"""
+SELECT l.id, coalesce(i.items, []::VARCHAR[]) AS items, l.n_lines
+FROM (SELECT id, count(*)::BIGINT AS n_lines FROM {_LISTS} GROUP BY id) l
+LEFT JOIN (SELECT id, list_sort(list_distinct(list(item))) AS items
+           FROM (SELECT id, unnest(items) AS item FROM {_LISTS}) WHERE item <> '' GROUP BY id) i
+ON l.id = i.id"""
+
+FREQUENT_PAIRS_SQL = f"""
+WITH t AS (SELECT path, "offset", list_distinct(list_filter(items, lambda x: x <> '')) AS s FROM {_LISTS}),
+occ AS (SELECT path, "offset", unnest(s) AS item FROM t),
+total AS (SELECT count(*) AS n FROM t)
+SELECT a.item AS item_a, b.item AS item_b, count(*)::BIGINT AS support
+FROM occ a JOIN occ b ON a.path = b.path AND a."offset" = b."offset" AND a.item < b.item
+GROUP BY 1, 2 HAVING count(*) * 200 >= (SELECT n FROM total)"""

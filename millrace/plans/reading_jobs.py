@@ -16,6 +16,7 @@ from millrace.operators.aggregates import max_by_key
 from millrace.operators.parsing import parse_readings
 from millrace.operators.ranking import dense_rank_values
 from millrace.plans.common import output_dir, quarantine, read_tab_lines
+from millrace.plans.sql_text import int32
 from millrace.sinks.files import write_key_value
 from millrace.sources.files import read_line_table
 
@@ -67,3 +68,23 @@ def rank_numbers_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ranks = dense_rank_values(parsed, "value", **kwargs)
     write_key_value(ranks, "rank", "value", out + "/ranks")
     return read_tab_lines(spark, out + "/ranks", ["rank", "value"], ["bigint", "int"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each result, used by the tests.
+# ---------------------------------------------------------------------------
+
+_GOOD_READINGS = f"""(SELECT substr(line, 1, 4) AS year, {int32('substr(line, 9, 2)')} AS reading
+    FROM reading_lines WHERE length(line) >= 10 AND {int32('substr(line, 9, 2)')} IS NOT NULL)"""
+
+YEAR_MAX_READING_SQL = f"""
+SELECT year, greatest(max(reading), -1)::INTEGER AS max_reading FROM {_GOOD_READINGS} GROUP BY year"""
+
+YEAR_READING_STATS_SQL = f"""
+SELECT year, count(*)::BIGINT AS n, min(reading)::INTEGER AS min_reading, max(reading)::INTEGER AS max_reading,
+       avg(reading)::DOUBLE AS avg_reading
+FROM {_GOOD_READINGS} GROUP BY year"""
+
+NUMBER_RANKS_SQL = f"""
+SELECT row_number() OVER (ORDER BY value)::BIGINT AS rank, value
+FROM (SELECT DISTINCT {int32('line')} AS value FROM number_lines) WHERE value IS NOT NULL"""

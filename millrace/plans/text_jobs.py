@@ -19,6 +19,7 @@ from millrace.operators.aggregates import (
     word_count,
 )
 from millrace.plans.common import output_dir, read_tab_lines
+from millrace.plans.sql_text import java_split, words
 from millrace.sinks.files import write_key_value, write_lines
 from millrace.sources.files import read_line_table
 
@@ -102,3 +103,36 @@ def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return (per_file.groupBy("line")
             .agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("files"))
             .where(F.col("n") >= 2))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each result, used by the tests.
+# ---------------------------------------------------------------------------
+
+WORD_COUNTS_SQL = f"""
+SELECT w AS word, count(*)::BIGINT AS n
+FROM (SELECT unnest({words('line')}) AS w FROM text_lines) GROUP BY w"""
+
+DISTINCT_LINES_SQL = "SELECT DISTINCT line FROM text_lines"
+
+VOCABULARY_SQL = f"SELECT DISTINCT unnest({java_split('line', ' ')}) AS token FROM text_lines"
+
+TOP_WORDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY n DESC, word)::INTEGER AS rank, word, n
+FROM ({WORD_COUNTS_SQL}) ORDER BY n DESC, word LIMIT 100"""
+
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT path, rank, word, n FROM (
+  SELECT path, word, n, row_number() OVER (PARTITION BY path ORDER BY n DESC, word)::INTEGER AS rank
+  FROM (SELECT path, w AS word, count(*)::BIGINT AS n
+        FROM (SELECT path, unnest({words('line')}) AS w FROM text_lines) GROUP BY path, w))
+WHERE rank <= 10"""
+
+WORD_BIGRAMS_SQL = f"""
+SELECT t[i] AS first, t[i + 1] AS second, count(*)::BIGINT AS n
+FROM (SELECT t, unnest(range(1, len(t))) AS i FROM (SELECT {words('line')} AS t FROM text_lines))
+GROUP BY 1, 2"""
+
+REPEATED_LINES_SQL = """
+SELECT line, count(*)::BIGINT AS n, count(DISTINCT path)::BIGINT AS files
+FROM text_lines GROUP BY line HAVING count(*) >= 2"""

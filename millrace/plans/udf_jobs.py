@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.device import device_key
 from millrace.operators.extensions import filter_rows, flat_map_rows, map_rows, reduce_by_key, reduce_groups
 from millrace.plans.device_jobs import device_rows
+from millrace.plans.sql_text import device_key as key_sql
 
 _ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -94,3 +95,26 @@ def reduce_groups_udf(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("device_key").isNotNull()).distinct())
     return reduce_groups(days, "device_key", active_streak,
                          "device_key string, active_days bigint, longest_streak int")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each result, used by the tests.
+# ---------------------------------------------------------------------------
+
+NORMALIZED_IDS_SQL = "SELECT lower(trim(device_id, ' ')) AS device_key, lower(os) AS os_norm, data_date FROM device_info"
+
+BUSY_ROWS_SQL = "SELECT device_id, data_date, src_file, event_cnt FROM device_info WHERE event_cnt > 50"
+
+INSTALLED_APPS_SQL = "SELECT device_id, data_date, unnest(app_list) AS app FROM device_info"
+
+TAG_SETS_SQL = f"""
+SELECT k AS device_key, coalesce(list_sort(list_distinct(flatten(list(coalesce(tags, []::VARCHAR[]))))), []::VARCHAR[]) AS tags
+FROM (SELECT {key_sql()} AS k, tags FROM device_info) WHERE k IS NOT NULL GROUP BY k"""
+
+ACTIVE_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT {key_sql()} AS k, strptime(CAST(data_date AS VARCHAR), '%Y%m%d')::DATE AS day
+           FROM device_info WHERE {key_sql()} IS NOT NULL),
+g AS (SELECT k, day, day - CAST(row_number() OVER (PARTITION BY k ORDER BY day) AS INTEGER) AS grp FROM d),
+runs AS (SELECT k, count(*) AS len FROM g GROUP BY k, grp)
+SELECT k AS device_key, (SELECT count(*) FROM d WHERE d.k = runs.k)::BIGINT AS active_days,
+       max(len)::INTEGER AS longest_streak FROM runs GROUP BY k"""
