@@ -54,37 +54,41 @@ def target_files(total_bytes: int, target_bytes: int = DEFAULT_TARGET_BYTES) ->
     return max(1, math.ceil(total_bytes / target_bytes))
 
 
-def compact_files(spark: SparkSession, files: Sequence[str], dst: str, n_files: int | None = None,
-                  target_bytes: int = DEFAULT_TARGET_BYTES, base_path: str | None = None) -> CompactionReport:
-    """Rewrite the given Parquet files as ``n_files`` files (sized by ``target_bytes``) in ``dst``.
+def _glob_escape(text: str) -> str:
+    return "".join(f"[{c}]" if c in "*?[]{}\\" else c for c in text)
 
-    With ``base_path`` the partition columns found in the files' folder names are kept and
-    the copy is laid out in the same partition folders below ``dst``.
-    """
-    infos = [f for f in (session.glob_files(spark, p) for p in files) for f in f]
-    session.refuse_overlap(spark, list(files), dst)
-    bytes_before = sum(f.size for f in infos)
+
+def compact_files(spark: SparkSession, df: DataFrame, files: Sequence[session.FileInfo], inputs: Sequence[str],
+                  dst: str, n_files: int | None = None, target_bytes: int = DEFAULT_TARGET_BYTES,
+                  partition_by: Sequence[str] = ()) -> CompactionReport:
+    """Rewrite ``df`` (the rows of ``files``) as ``n_files`` files (sized by ``target_bytes``) in ``dst``."""
+    session.refuse_overlap(spark, list(inputs), dst)
+    bytes_before = sum(f.size for f in files)
     n = n_files or target_files(bytes_before, target_bytes)
-    reader = spark.read.option("basePath", base_path) if base_path else spark.read
-    df = reader.parquet(*files)
-    partition_cols = [c for c in df.columns if base_path and any(f"/{c}=" in p for p in files)]
     rows_before = df.count()
     laid = df.coalesce(1) if n == 1 else df.repartition(n)
-    laid.write.mode("error").partitionBy(*partition_cols).parquet(dst)
+    laid.write.mode("error").partitionBy(*partition_by).parquet(dst)
     out = session.data_files(spark, dst)
     rows_after = spark.read.parquet(dst).count()
-    return CompactionReport(None, len(infos), bytes_before, rows_before, len(out), sum(f.size for f in out), rows_after)
+    return CompactionReport(None, len(files), bytes_before, rows_before, len(out), sum(f.size for f in out), rows_after)
 
 
 def compact_partition(spark: SparkSession, table_root: str, data_date: int, dst: str, prefix: str = "",
                       target_bytes: int = DEFAULT_TARGET_BYTES, one_file: bool = False) -> CompactionReport:
-    """Compact the files of one ``data_date=...`` partition (optionally by file-name prefix)."""
-    part = f"{table_root.rstrip('/')}/data_date={data_date}"
-    files = [f.path for f in select_files(spark, part, prefix)]
+    """Compact the files of one ``data_date=...`` partition whose names start with ``prefix``.
+
+    The partition folder is read as one path with a file-name filter, so selecting files
+    costs one listing, and ``data_date`` stays a column of the copy (laid out in the same
+    ``data_date=...`` folder below ``dst``).
+    """
+    root = table_root.rstrip("/")
+    part = f"{root}/data_date={data_date}"
+    files = select_files(spark, part, prefix)
     if not files:
         raise ValueError(f"no files with prefix {prefix!r} in {part}")
-    session.refuse_overlap(spark, [part], dst)
-    r = compact_files(spark, files, dst, 1 if one_file else None, target_bytes, base_path=table_root)
+    df = (spark.read.option("basePath", root).option("pathGlobFilter", _glob_escape(prefix) + "*")
+          .parquet(part))
+    r = compact_files(spark, df, files, [part], dst, 1 if one_file else None, target_bytes, ["data_date"])
     return CompactionReport(data_date, *r.as_row()[1:])
 
 
@@ -116,8 +120,7 @@ def compact_all_partitions(spark: SparkSession, table_root: str, dst_root: str,
     if pending:
         staging = f"{dst_root}/_staging/run_{session.run_stamp()}"
         counts_n = {d: target_files(b, target_bytes) for d, (_, b) in pending.items()}
-        files = [f.path for fs, _ in pending.values() for f in fs]
-        df = spark.read.option("basePath", table_root).parquet(*files)
+        df = spark.read.parquet(table_root).where(F.col("data_date").isin(list(pending)))
         n_col = F.create_map(*[x for d, n in counts_n.items() for x in (F.lit(d), F.lit(n))])[F.col("data_date")]
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != "data_date"]), n_col)
         total_files = sum(counts_n.values())
