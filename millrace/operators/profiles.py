@@ -1,10 +1,11 @@
 """Current device profiles: each device's latest attributes, merged associatively.
 
 A profile row keeps the attributes of the device's chosen report (greatest ``last_seen``,
-then ``data_date``, then ``src_file``), the earliest ``first_seen`` and the set of load
-dates.  Merging two profile tables keeps the better chosen report, the smaller first
-sighting and the union of dates, so merging days one at a time, in any order, or merging
-the same day twice, gives the same table as merging everything at once.
+then ``data_date``, then ``src_file``, then the attribute values themselves, so that the
+choice is deterministic), the earliest ``first_seen`` and the set of load dates.  Merging
+two profile tables keeps the better chosen report, the smaller first sighting and the
+union of dates, so merging days one at a time, in any order, or merging the same day
+twice, gives the same table as merging everything at once.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ def profile_state(rows: DataFrame) -> DataFrame:
     ).where(F.col("_key").isNotNull())
     report = F.struct(*[F.col(a) for a in ATTRIBUTES], F.col("data_date").alias("updated_date"),
                       F.col("src_file").alias("_src_file"))
-    order = F.struct("last_seen", "data_date", "src_file")
+    # the whole report is the last tie-breaker, so the choice never depends on row order
+    order = F.struct("last_seen", "data_date", "src_file", report.alias("_r"))
     agg = keyed.groupBy("_key").agg(
         F.max_by(report, order).alias("_c"),
         F.min("first_seen").alias("_first"),
@@ -54,7 +56,7 @@ def merge_states(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         return batch
     both = current.unionByName(batch)
     report = F.struct(*[F.col(a) for a in ATTRIBUTES], "updated_date", "_src_file")
-    order = F.struct("last_seen", "updated_date", "_src_file")
+    order = F.struct("last_seen", "updated_date", "_src_file", report.alias("_r"))
     agg = both.groupBy("device_key").agg(
         F.max_by(report, order).alias("_c"),
         F.min("first_seen").alias("_first"),
