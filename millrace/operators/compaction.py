@@ -73,6 +73,20 @@ def compact_files(spark: SparkSession, df: DataFrame, files: Sequence[session.Fi
     return CompactionReport(None, len(files), bytes_before, rows_before, len(out), sum(f.size for f in out), rows_after)
 
 
+def compact_glob(spark: SparkSession, src: str, dst: str, target_bytes: int = DEFAULT_TARGET_BYTES,
+                 one_file: bool = False) -> CompactionReport:
+    """Compact the Parquet files matching ``src`` (a folder or glob) into ``dst``."""
+    files = [f for f in session.glob_files(spark, src)
+             if not f.is_dir and not f.path.rsplit("/", 1)[-1].startswith(("_", "."))]
+    df = spark.read.parquet(src)
+    return compact_files(spark, df, files, [src.split("*", 1)[0]], dst, 1 if one_file else None, target_bytes)
+
+
+def compact_to_one_file(spark: SparkSession, src: str, dst: str) -> CompactionReport:
+    """Merge the Parquet files matching ``src`` into exactly one file in ``dst``."""
+    return compact_glob(spark, src, dst, one_file=True)
+
+
 def compact_partition(spark: SparkSession, table_root: str, data_date: int, dst: str, prefix: str = "",
                       target_bytes: int = DEFAULT_TARGET_BYTES, one_file: bool = False) -> CompactionReport:
     """Compact the files of one ``data_date=...`` partition whose names start with ``prefix``.

@@ -68,3 +68,8 @@ def dense_rank_values(values: DataFrame, value: str, ascending: bool = True,
         numbered.join(F.broadcast(offsets), "_bucket")
         .select((F.col("_offset") + F.col("_rn")).cast("bigint").alias(rank_name), value)
     )
+
+
+def rank_distinct(df: DataFrame, col: str) -> DataFrame:
+    """``[rank, value]``: distinct non-null values of ``col`` numbered 1..n ascending."""
+    return dense_rank_values(df, col).withColumnRenamed(col, "value").select("rank", "value")

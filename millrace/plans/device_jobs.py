@@ -112,16 +112,17 @@ def read_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct device keys, rows and all-zero-id rows per load date, in one scan.
+
+    The single distinct aggregate is planned as a partial aggregate by (date, key) and a
+    final count, so a hot device crosses the shuffle once per task.
+    """
     rows = device_rows(spark, data_dir)
-    key = device_key("device_id")
-    per_day = rows.groupBy("data_date").agg(
+    return rows.groupBy("data_date").agg(
+        F.count_distinct(device_key("device_id")).alias("active_devices"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(is_zero_id("device_id")).alias("zero_id_rows"),
     )
-    active = (rows.select("data_date", key.alias("k")).where(F.col("k").isNotNull()).distinct()
-              .groupBy("data_date").agg(F.count(F.lit(1)).alias("active_devices")))
-    return (per_day.join(active, "data_date", "left").fillna(0, subset=["active_devices"])
-            .select("data_date", "active_devices", "rows", "zero_id_rows"))
 
 
 def device_daily_active_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -54,12 +54,14 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], names: Seque
     return delimited(read_lines(spark, paths), names, sep)
 
 
-def read_records(spark: SparkSession, paths: str | Sequence[str], schema: StructType,
+def read_records(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str,
                  sep: str = ",", on_bad: str = "fail") -> DataFrame:
     """Typed records from delimited text; integer fields are trimmed and checked.
 
     ``on_bad`` is ``"fail"`` (raise on the first bad field), ``"drop"`` or ``"null"``.
     """
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
     df = read_lines(spark, paths)
     parts = split_fields("line", sep)
     cols, bad = [], F.lit(False)

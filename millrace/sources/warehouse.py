@@ -62,6 +62,18 @@ def load_text_files(spark: SparkSession, paths: str | Sequence[str], table: str,
     return LoadResult(table, files)
 
 
+def load_staged(spark: SparkSession, paths: str | Sequence[str], table: str, sep: str = "\t") -> LoadResult:
+    """Load staged cluster files into ``table``.  The staged files are to be removed after
+    this returns, and only those in ``LoadResult.files``; the caller that staged them does
+    that, since this library never deletes paths it did not create."""
+    return load_text_files(spark, paths, table, sep)
+
+
+def load_local(spark: SparkSession, paths: str | Sequence[str], table: str, sep: str = "\t") -> LoadResult:
+    """Load a copy of files readable by every executor into ``table``; sources stay."""
+    return load_text_files(spark, paths, table, sep)
+
+
 def scan_table(spark: SparkSession, table: str, first_columns: int = 2, names: Sequence[str] | None = None) -> DataFrame:
     """Every row of a catalog table, its first ``first_columns`` columns cast to text."""
     df = spark.table(table)
