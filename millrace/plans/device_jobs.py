@@ -27,7 +27,8 @@ from millrace.operators.profiles import merge_states, profile_state, profiles
 from millrace.plans.common import output_dir
 from millrace.plans.sql_text import device_key as key_sql
 from millrace.plans.sql_text import load_date as date_sql
-from millrace.sinks.files import write_parquet
+from millrace import session
+from millrace.sinks.files import partitioned_layout, salt_buckets, write_parquet
 from millrace.sinks.versioned import VersionedTable
 from millrace.sources.files import read_table
 
@@ -68,11 +69,22 @@ def device_row_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
     return rows.select("device_id", "data_date", "src_file", "last_seen", "problems")
 
 
+def _buckets_per_day(spark: SparkSession, data_dir: str, rows: DataFrame) -> int:
+    days = rows.select("data_date").distinct().count()
+    return salt_buckets(session.path_bytes(spark, f"{data_dir.rstrip('/')}/device_info.parquet"), days)
+
+
 def device_daily_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Drop exact duplicate rows and rewrite one Parquet partition per load date."""
-    rows = device_rows(spark, data_dir).distinct()
+    """Drop exact duplicate rows and rewrite one Parquet partition per load date.
+
+    ``distinct`` combines copies map-side before its shuffle (a row copied a million times
+    crosses the network once per task); a second exchange lays the surviving rows out by
+    (data_date, row-hash slice), about one file per slice.
+    """
+    rows = device_rows(spark, data_dir)
+    deduped = partitioned_layout(rows.distinct(), "data_date", _buckets_per_day(spark, data_dir, rows))
     out = output_dir(spark, "device_daily_dedup", out_dir)
-    write_parquet(rows, out, mode="overwrite", partition_by=["data_date"])
+    write_parquet(deduped, out, mode="overwrite", partition_by=["data_date"])
     return spark.read.parquet(out).select(*DEVICE_COLUMNS)
 
 
@@ -84,7 +96,8 @@ def daily_partition_load(spark: SparkSession, data_dir: str, target: str | None
     """
     rows = device_rows(spark, data_dir)
     out = target or output_dir(spark, "daily_partition_load", None)
-    write_parquet(rows, out, mode="overwrite", partition_by=["data_date"])
+    laid = partitioned_layout(rows, "data_date", _buckets_per_day(spark, data_dir, rows))
+    write_parquet(laid, out, mode="overwrite", partition_by=["data_date"])
     return spark.read.parquet(out).select(*DEVICE_COLUMNS)
 
 
@@ -195,18 +208,31 @@ def ip_prefix_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Apps per slice when pairing one device's apps: a device with k apps is split into
+# ceil(k / PAIR_SLICE) slices, so no single task emits all k^2 / 2 pairs of a huge set.
+PAIR_SLICE = 64
+
+
 def app_pair_cooccurrence(spark: SparkSession, data_dir: str, min_devices: int = 2) -> DataFrame:
     """Devices holding both apps of a pair, for pairs shared by at least ``min_devices``.
 
     An app on fewer than ``min_devices`` devices cannot be in such a pair, so it is dropped
-    before pairing apps within each device's set.
+    before pairing.  Each device's apps are pairs of (slice of the first app, all apps):
+    the first app sits in one hash slice, the second side is copied to every slice of its
+    device, so each pair is made exactly once and a device with thousands of apps is spread
+    over many tasks.
     """
     apps = device_apps(spark, data_dir)
     common = apps.groupBy("app").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") >= min_devices)
     kept = apps.join(maybe_broadcast(common.select("app")), "app")
-    a = kept.select("device_key", F.col("app").alias("app_a"))
-    b = kept.select("device_key", F.col("app").alias("app_b"))
-    return (a.join(b, "device_key").where(F.col("app_a") < F.col("app_b"))
+    slices = (kept.groupBy("device_key").agg(F.count(F.lit(1)).alias("k"))
+              .select("device_key", F.ceil(F.col("k") / F.lit(PAIR_SLICE)).cast("int").alias("_s")))
+    sized = kept.join(slices, "device_key")
+    a = sized.select("device_key", F.col("app").alias("app_a"),
+                     F.pmod(F.xxhash64("app"), F.col("_s")).cast("int").alias("_slice"))
+    b = sized.select("device_key", F.col("app").alias("app_b"),
+                     F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_slice"))
+    return (a.join(b, ["device_key", "_slice"]).where(F.col("app_a") < F.col("app_b"))
             .groupBy("app_a", "app_b").agg(F.count(F.lit(1)).alias("devices"))
             .where(F.col("devices") >= min_devices))
 

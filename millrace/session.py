@@ -137,6 +137,12 @@ def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
     return out
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (one metadata call)."""
+    fs, p = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.mkdirs(p)

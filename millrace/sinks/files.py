@@ -71,6 +71,25 @@ def write_parquet(df: DataFrame, path: str, mode: str = "error", partition_by: S
     return path
 
 
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def salt_buckets(total_bytes: int, n_partition_values: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Files per partition value so that each file is about ``target_bytes``."""
+    return max(1, -(-total_bytes // (max(1, n_partition_values) * target_bytes)))
+
+
+def partitioned_layout(df: DataFrame, partition_col: str, buckets: int) -> DataFrame:
+    """Rows grouped into ``buckets`` hash slices per partition value, one slice per task.
+
+    The slice is a hash of the whole row, so a retried task rebuilds exactly the same
+    slices, and a partitioned write produces about ``buckets`` files per value instead of
+    one small file per (task, value).
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    return df.repartition(F.col(partition_col), salt)
+
+
 def write_run(df: DataFrame, base: str, at: _dt.datetime | None = None, fmt: str = "parquet") -> str:
     """Write to a new directory named by the run's start time; never overwrite an earlier run."""
     path = f"{base.rstrip('/')}/run_{session.run_stamp(at)}"

@@ -103,3 +103,18 @@ def test_job_matches_sql(spark, sf001, duck, job, sql):
     assert [c.lower() for c in rel.columns] == [c.lower() for c in df.columns]
     want = Counter(tuple(_norm(x) for x in r) for r in rel.fetchall())
     assert got == want
+
+
+def test_app_pairs_with_small_slices(spark, sf001, duck, monkeypatch):
+    monkeypatch.setattr(device_jobs, "PAIR_SLICE", 3)
+    df = device_jobs.app_pair_cooccurrence(spark, sf001)
+    got = Counter(tuple(r) for r in df.collect())
+    want = Counter(tuple(r) for r in duck.sql(device_jobs.APP_PAIRS_SQL).fetchall())
+    assert got == want
+
+
+def test_rank_numbers_over_many_ranges(spark, sf001, duck, scratch):
+    df = reading_jobs.rank_numbers_job(spark, sf001, scratch + "/out", target_per_bucket=100)
+    got = Counter(tuple(r) for r in df.collect())
+    want = Counter(tuple(r) for r in duck.sql(reading_jobs.NUMBER_RANKS_SQL).fetchall())
+    assert got == want
