@@ -265,7 +265,7 @@ def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating each result, used by the tests.
+# SQL (DuckDB) stating each result, used by the tests.
 # ---------------------------------------------------------------------------
 
 _KEY = key_sql()

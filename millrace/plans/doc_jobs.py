@@ -60,7 +60,7 @@ def near_duplicate_docs(spark: SparkSession, data_dir: str, threshold: float = 0
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating each result, used by the tests.
+# SQL (DuckDB) stating each result, used by the tests.
 # ---------------------------------------------------------------------------
 
 _DOC_FIELDS = f"""(SELECT f[1] AS doc, f[2] AS text FROM (

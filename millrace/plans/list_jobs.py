@@ -60,7 +60,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, support: float = ITEMS
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating each result, used by the tests.
+# SQL (DuckDB) stating each result, used by the tests.
 # ---------------------------------------------------------------------------
 
 _LISTS = """(SELECT path, "offset", f[1] AS id, string_split(f[2], ',') AS items

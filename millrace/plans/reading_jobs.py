@@ -71,7 +71,7 @@ def rank_numbers_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating each result, used by the tests.
+# SQL (DuckDB) stating each result, used by the tests.
 # ---------------------------------------------------------------------------
 
 _GOOD_READINGS = f"""(SELECT substr(line, 1, 4) AS year, {int32('substr(line, 9, 2)')} AS reading

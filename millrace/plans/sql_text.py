@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL the tests run on DuckDB.
+"""Building blocks of the result SQL the tests run on DuckDB.
 
 Each job module keeps the SQL that states its result beside its code, as constants named
 for what they compute; these fragments spell out the shared text rules once, in DuckDB's

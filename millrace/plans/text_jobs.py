@@ -106,7 +106,7 @@ def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating each result, used by the tests.
+# SQL (DuckDB) stating each result, used by the tests.
 # ---------------------------------------------------------------------------
 
 WORD_COUNTS_SQL = f"""

@@ -98,7 +98,7 @@ def reduce_groups_udf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating each result, used by the tests.
+# SQL (DuckDB) stating each result, used by the tests.
 # ---------------------------------------------------------------------------
 
 NORMALIZED_IDS_SQL = "SELECT lower(trim(device_id, ' ')) AS device_key, lower(os) AS os_norm, data_date FROM device_info"

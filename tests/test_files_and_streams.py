@@ -114,3 +114,13 @@ def test_term_index_stream_in_batches_equals_batch_index(spark, sf001, scratch):
     from millrace.plans import doc_jobs
     want = doc_jobs.term_index_job(spark, sf001, scratch + "/batch")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_daily_partition_load_rerun_replaces_days(spark, sf001, scratch):
+    target = scratch + "/table"
+    first = device_jobs.daily_partition_load(spark, sf001, target)
+    before = sorted(map(repr, first.collect()))
+    again = device_jobs.daily_partition_load(spark, sf001, target)  # rerun: same table, nothing doubled
+    assert sorted(map(repr, again.collect())) == before
+    days = glob.glob(target + "/data_date=*")
+    assert len(days) == again.select("data_date").distinct().count()
