@@ -346,3 +346,10 @@ FROM (SELECT k, arg_max({{'os': lower(os), 'os_version': os_version, 'brand': br
                          {{'a': last_seen, 'b': data_date, 'c': src_file}}) AS c,
              min(first_seen) AS first_seen, count(DISTINCT data_date)::BIGINT AS days_seen
       FROM {_KEYED} GROUP BY k)"""
+
+CITY_CHANGES_SQL = f"""
+SELECT device_key, data_date, last_seen, prev_city, city FROM (
+  SELECT k AS device_key, data_date, last_seen, city,
+         lag(city) OVER (PARTITION BY k ORDER BY data_date, last_seen, city) AS prev_city
+  FROM (SELECT k, data_date, last_seen, {_CITY} AS city FROM {_KEYED}) WHERE city IS NOT NULL)
+WHERE prev_city IS NOT NULL AND prev_city <> city"""

@@ -59,6 +59,7 @@ CASES = [
     (device_jobs.device_first_seen_cohorts, device_jobs.FIRST_SEEN_COHORTS_SQL),
     (device_jobs.ip_prefix_device_counts, device_jobs.IP_PREFIX_COUNTS_SQL),
     (device_jobs.app_pair_cooccurrence, device_jobs.APP_PAIRS_SQL),
+    (device_jobs.device_city_changes, device_jobs.CITY_CHANGES_SQL),
     (device_jobs.device_row_validation, device_jobs.ROW_PROBLEMS_SQL),
     (device_jobs.device_daily_dedup, device_jobs.DISTINCT_DEVICE_ROWS_SQL),
     (device_jobs.daily_partition_load, device_jobs.ALL_DEVICE_ROWS_SQL),
