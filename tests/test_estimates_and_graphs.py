@@ -135,3 +135,25 @@ def test_near_duplicates_match_exact_jaccard(spark, sf001):
 def test_device_row_validation_counts(spark, sf001):
     rows = device_jobs.device_row_validation(spark, sf001, None)
     assert rows.count() == pq.read_metadata(f"{sf001}/device_info.parquet").num_rows
+
+
+def test_city_changes_small_case(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+    base = spark.read.parquet(f"{sf001}/device_info.parquet").limit(1)
+    # made-up reports of one device: same city twice (case and blanks differ), then a move, a row
+    # without city, and a move back on a later day
+    plan = [(20260901, "2026-09-01 10:00:00", "Oslo "), (20260901, "2026-09-01 11:00:00", "oslo"),
+            (20260902, "2026-09-02 09:00:00", "Bergen"), (20260902, "2026-09-02 10:00:00", None),
+            (20260903, "2026-09-03 08:00:00", "OSLO")]
+    rows = None
+    for d, ts, city in plan:
+        r = base.select(*[F.lit(" AB-1 ").alias(c) if c == "device_id" else
+                          F.lit(city).cast("string").alias(c) if c == "city" else
+                          F.lit(d).alias(c) if c == "data_date" else
+                          F.lit(ts).cast("timestamp_ntz").alias(c) if c == "last_seen" else F.col(c)
+                          for c in base.columns])
+        rows = r if rows is None else rows.unionByName(r)
+    rows.write.parquet(scratch + "/device_info.parquet")
+    got = [(r.data_date, r.prev_city, r.city) for r in
+           device_jobs.device_city_changes(spark, scratch).orderBy("data_date", "last_seen").collect()]
+    assert got == [(20260902, "oslo", "bergen"), (20260903, "bergen", "oslo")]
