@@ -17,7 +17,6 @@ partitioning: functions run inside tasks on Arrow record batches (``mapInPandas`
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 from typing import Any
 
 import pandas as pd
@@ -79,13 +78,14 @@ def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable[[Any, Any],
     """``[key, value]`` with each key's values folded by ``fn`` (associative, commutative).
 
     Each task first folds its whole partition into one value per key, so the shuffle moves
-    at most one row per key per task; the per-key groups after the shuffle therefore hold at
-    most one row per input partition.
+    at most one row per key per task.  After the shuffle by key, each task folds the
+    partial values of its keys in one pass over its rows (no per-key call overhead); a
+    key's partials number at most the input partitions.
     """
     schema = f"`{key}` string, `{value}` {value_type}"
     kv = df.select(F.col(key).cast("string").alias(key), F.col(value).alias(value))
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[Any, Any] = {}
         for pdf in batches:
             for k, v in zip(pdf[key], pdf[value]):
@@ -93,14 +93,43 @@ def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable[[Any, Any],
         if acc:
             yield pd.DataFrame({key: list(acc.keys()), value: list(acc.values())})
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        folded = reduce(fn, list(pdf[value]))
-        return pd.DataFrame({key: [pdf[key].iloc[0]], value: [folded]})
-
-    return kv.mapInPandas(partial, schema).groupBy(key).applyInPandas(final, schema)
+    return kv.mapInPandas(fold, schema).repartition(key).mapInPandas(fold, schema)
 
 
 def reduce_groups(df: DataFrame, key: str | Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                   schema: StructType | str) -> DataFrame:
+    """Call ``fn`` once per key with all of that key's rows, like ``applyInPandas``.
+
+    Rows are hash-partitioned and sorted by key, and each task walks its sorted Arrow
+    batches, handing every complete key group to ``fn``; the rows of the batch's last key
+    wait for the next batch, since that key may continue there.  This keeps one group in
+    memory at a time, as ``applyInPandas`` does, without a separate Arrow round trip per
+    key.  Null keys form one group.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    out_schema = _schema(df, schema)
+    names = out_schema.fieldNames()
+
+    def same_key(pdf: pd.DataFrame, values: tuple) -> pd.Series:
+        mask = pd.Series(True, index=pdf.index)
+        for k, v in zip(keys, values):
+            col = pdf[k]
+            mask &= col.isna() if pd.isna(v) else (col == v)
+        return mask
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            tail = same_key(pdf, tuple(pdf.iloc[-1][k] for k in keys))
+            carry, ready = pdf[tail], pdf[~tail]
+            outs = [fn(g) for _, g in ready.groupby(keys, sort=False, dropna=False)]
+            if outs:
+                yield pd.concat(outs, ignore_index=True)[names]
+        if carry is not None and not carry.empty:
+            yield fn(carry)[names]
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, out_schema)

@@ -149,3 +149,20 @@ def test_vocabulary_and_word_count(spark):
     df = spark.createDataFrame([(" a  b ",), ("",)], "line string")
     assert sorted(r.token for r in vocabulary(df).collect()) == ["", "a", "b"]
     assert sorted(tuple(r) for r in word_count(df).collect()) == [("a", 1), ("b", 1)]
+
+
+def test_reduce_groups_sees_whole_groups_across_batches(spark):
+    import pandas as pd
+    rows = [("a", i) for i in range(10)] + [("b", 1), (None, 2), (None, 3)] + [("c", i) for i in range(7)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(3)
+
+    def summarize(pdf):
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [len(pdf)], "s": [int(pdf["v"].sum())]})
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = sorted((r.k or "", r.n, r.s) for r in
+                     extensions.reduce_groups(df, "k", summarize, "k string, n long, s long").collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == [("", 2, 5), ("a", 10, 45), ("b", 1, 1), ("c", 7, 21)]
