@@ -26,8 +26,14 @@ def quarantine(bad: DataFrame, path: str, reason: str | None = None) -> str:
 
 
 def read_tab_lines(spark: SparkSession, path: str, names: Sequence[str], types: Sequence[str]) -> DataFrame:
-    """Read back ``a<TAB>b...`` lines written by a job, typed."""
-    parts = F.split(F.col("value"), "\t", -1)
+    """Read back ``key<TAB>value`` lines written by a job, typed.
+
+    The value never holds a tab, the key may (a fixed-width cut can), so the line is split
+    at its last tab.
+    """
+    key_t, value_t = types
+    line = F.col("value")
     return spark.read.option("lineSep", "\n").text(path).select(
-        *[F.get(parts, i).cast(t).alias(n) for i, (n, t) in enumerate(zip(names, types))]
+        F.regexp_extract(line, "(?s)\\A(.*)\\t[^\\t]*\\z", 1).cast(key_t).alias(names[0]),
+        F.regexp_extract(line, "\\t([^\\t]*)\\z", 1).cast(value_t).alias(names[1]),
     )

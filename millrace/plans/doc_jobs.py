@@ -30,7 +30,7 @@ def term_index_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     back = spark.read.option("lineSep", "\n").text(out + "/index")
     # a term never holds a tab (the text is one tab field), so the first tab splits
     return back.select(F.regexp_extract("value", "\\A([^\\t]*)\\t", 1).alias("term"),
-                       F.regexp_extract("value", "\\A[^\\t]*\\t(.*)\\z", 1).alias("docs"))
+                       F.regexp_extract("value", "(?s)\\A[^\\t]*\\t(.*)\\z", 1).alias("docs"))
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,9 @@ def test_score_totals_fail_on_bad_score(spark, scratch):
 
 def test_max_reading_with_floor(spark, scratch):
     write_lines_table(spark, scratch, "reading_lines", ["2014010114", "2014070233", "20150101-5", "2016",
-                                                        "20160101 7", "20170101+7  ST000001"])
+                                                        "20160101 7", "20170101+7  ST000001", "\t9\t9010117"])
     got = rows(reading_jobs.max_reading_job(spark, scratch, scratch + "/out"), "year", "max_reading")
-    assert got == [("2014", 33), ("2015", -1), ("2017", 7)]
+    assert got == [("\t9\t9", 17), ("2014", 33), ("2015", -1), ("2017", 7)]
     stats = rows(reading_jobs.reading_stats_by_year(spark, scratch), "year", "max_reading")
     assert ("2015", -5) in stats
 
@@ -189,3 +189,9 @@ def test_score_line_rules(spark, scratch):
     assert sorted(status.values()).count("ok") == 6
     fmt = rows(score_jobs.name_class_format_export(spark, scratch), "text")
     assert ("xxxxmath",) in fmt and ("ixxxx",) in fmt
+
+
+def test_comma_tokens_round_trip_odd_text(spark, scratch):
+    write_lines_table(spark, scratch, "score_lines", ["a:b,x\ry,,", ",,", "", "k,k"])
+    got = rows(score_jobs.comma_token_count_job(spark, scratch, scratch + "/out"), "token", "n")
+    assert got == [("", 1), ("a:b", 1), ("k", 2), ("x\ry", 1)]
