@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.functions.text import parse_int, split_fields, split_keep_empty, whitespace_tokens
 
