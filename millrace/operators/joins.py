@@ -14,12 +14,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def _row_bytes(df: DataFrame) -> F.Column:
+    """Approximate in-memory bytes of a row: text and binary lengths plus 8 per other value."""
+    parts = [F.lit(8 * len(df.columns))]
+    for field in df.schema.fields:
+        t = field.dataType.simpleString()
+        if t in ("string", "binary"):
+            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        elif t.startswith("array<string"):
+            parts.append(F.coalesce(F.octet_length(F.array_join(F.col(field.name), "")), F.lit(0)))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return total
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows and about ``max_bytes``, else ``df``.
+
+    The check reads at most ``max_rows + 1`` rows, so asking about a large table stays cheap;
+    a side that fails it is joined by the planner's shuffle join instead.
+    """
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    n, b = probe["n"], probe["b"] or 0
+    return F.broadcast(df) if n <= max_rows and b <= max_bytes else df
 
 
 def two_hop_join(edges: DataFrame, child: str = "child", parent: str = "parent",
