@@ -195,3 +195,36 @@ def test_comma_tokens_round_trip_odd_text(spark, scratch):
     write_lines_table(spark, scratch, "score_lines", ["a:b,x\ry,,", ",,", "", "k,k"])
     got = rows(score_jobs.comma_token_count_job(spark, scratch, scratch + "/out"), "token", "n")
     assert got == [("", 1), ("a:b", 1), ("k", 2), ("x\ry", 1)]
+
+
+def _bfs_closure(edges):
+    parents = {}
+    for c, p in edges:
+        parents.setdefault(c, set()).add(p)
+    out = {}
+    for start in parents:
+        depth, frontier, seen = 1, set(parents[start]), {}
+        while frontier:
+            nxt = set()
+            for n in frontier:
+                if n not in seen:
+                    seen[n] = depth
+                    nxt |= parents.get(n, set())
+            frontier = {n for n in nxt if n not in seen}
+            depth += 1
+        for a, d in seen.items():
+            out[(start, a)] = d
+    return out
+
+
+def test_ancestors_match_bfs_with_one_and_two_steps(spark, monkeypatch):
+    import random
+    from millrace.operators import graph
+    rnd = random.Random(5)
+    edges = {(f"n{rnd.randint(0, 60)}", f"n{rnd.randint(0, 60)}") for _ in range(90)}
+    df = spark.createDataFrame(sorted(edges), "child string, parent string")
+    want = _bfs_closure(edges)
+    for growth in (4, 0):  # 0 forces one parent step per round
+        monkeypatch.setattr(graph, "TWO_STEP_MAX_GROWTH", growth)
+        got = {(r.descendant, r.ancestor): r.min_depth for r in graph.ancestors(df).collect()}
+        assert got == want
