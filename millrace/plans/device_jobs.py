@@ -22,7 +22,6 @@ from millrace.functions.device import (
     os_name,
 )
 from millrace.operators.aggregates import top_n_per_group
-from millrace.operators.joins import maybe_broadcast
 from millrace.operators.profiles import merge_states, profile_state, profiles
 from millrace.plans.common import output_dir
 from millrace.plans.sql_text import device_key as key_sql
@@ -224,10 +223,10 @@ def app_pair_cooccurrence(spark: SparkSession, data_dir: str, min_devices: int =
     """
     apps = device_apps(spark, data_dir)
     common = apps.groupBy("app").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") >= min_devices)
-    kept = apps.join(maybe_broadcast(common.select("app")), "app")
-    slices = (kept.groupBy("device_key").agg(F.count(F.lit(1)).alias("k"))
-              .select("device_key", F.ceil(F.col("k") / F.lit(PAIR_SLICE)).cast("int").alias("_s")))
-    sized = kept.join(slices, "device_key")
+    kept = apps.join(common.select("app"), "app", "left_semi")
+    # slices per device from its app count; the window's shuffle by device also serves the pair join
+    sized = kept.withColumn("_s", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("device_key"))
+                                         / F.lit(PAIR_SLICE)).cast("int"))
     a = sized.select("device_key", F.col("app").alias("app_a"),
                      F.pmod(F.xxhash64("app"), F.col("_s")).cast("int").alias("_slice"))
     b = sized.select("device_key", F.col("app").alias("app_b"),
