@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from millrace.functions.text import parse_int, split_fields, split_keep_empty, whitespace_tokens
@@ -48,3 +50,31 @@ def test_parse_int_under_both_ansi_modes(spark):
             assert [r.v for r in df.select(parse_int("s").alias("v")).collect()] == [None, None, 42]
         finally:
             spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def _java_split(s, sep):
+    """String.split(sep) for a one-character literal separator, written out in Python."""
+    parts = s.split(sep)
+    if s == "":
+        return [""]
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def _java_tokens(s):
+    return [t for t in re.split("[ \t\n\r\f]+", s) if t]
+
+
+def test_split_and_tokens_match_java_rules_on_random_text(spark):
+    import random
+    rnd = random.Random(17)
+    alphabet = ["a", "b", ",", ",", " ", "\t", "\x0b", "|", "é", "\r"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 8))) for _ in range(400)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select("s", split_fields("s", ",").alias("c"), split_fields("s", "|").alias("p"),
+                    whitespace_tokens("s").alias("w")).collect()
+    for r in got:
+        assert r.c == _java_split(r.s, ","), r.s
+        assert r.p == _java_split(r.s, "|"), r.s
+        assert r.w == _java_tokens(r.s), r.s
