@@ -34,7 +34,8 @@ def device_profile_stream_upsert(spark: SparkSession, data_dir: str, out_dir: st
 
 def term_index_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = output_dir(spark, "term_index_incremental", out_dir)
-    q = incremental.term_index(spark, _source(data_dir, "doc_lines"), out + "/index", out + "/checkpoint",
-                               out + "/quarantine")
-    q.awaitTermination()
+    queries = incremental.term_index(spark, _source(data_dir, "doc_lines"), out + "/index", out + "/checkpoint",
+                                     out + "/quarantine")
+    for q in queries:
+        q.awaitTermination()
     return incremental.read_term_index(spark, out + "/index")

@@ -4,13 +4,14 @@ All three read a directory (or file glob) of Parquet rows as a file stream and c
 micro-batch into a table, with Spark's checkpoint recording progress:
 
 * ``word_counts``: running counts live in Spark's state store (``groupBy().count()`` in
-  update mode); each micro-batch writes the changed words' absolute counts into the count
-  table, so replaying a batch after a crash rewrites the same values.
-* ``device_profiles``: each micro-batch is merged into the versioned profile table with
-  the associative profile merge; a replayed batch finds its version committed and is
-  skipped, and merging twice would change nothing anyway.
-* ``term_index``: each micro-batch's postings are merged into the versioned index; a
-  replayed batch finds its version committed and is skipped, so no posting is doubled.
+  update mode); each micro-batch appends the changed words' absolute counts to a keyed
+  log, so replaying a batch after a crash rewrites the same rows.
+* ``device_profiles``: the profile aggregation (chosen report, earliest sighting, load
+  dates) lives in the state store the same way; each micro-batch appends the changed
+  devices' complete profiles to a keyed log.
+* ``term_index``: posting lists are a streaming aggregation too; each micro-batch
+  appends the changed terms' complete lists to a keyed log (bad lines go to a quarantine
+  stream with its own checkpoint).
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql.types import StructType
 from millrace.functions.text import whitespace_tokens
 from millrace.operators.indexing import term_postings
 from millrace.operators.parsing import doc_text_lines
-from millrace.operators.profiles import merge_states, profile_state, profiles
-from millrace.sinks.versioned import VersionedTable
+from millrace.operators.profiles import PROFILE_COLUMNS, profile_state, profiles
+from millrace.sinks.keyed_log import KeyedLog
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,9 +34,13 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(path)
 
 
+# Micro-batch interval of a continuously running stream.
+TRIGGER_INTERVAL = "10 seconds"
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     w = query_builder.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER_INTERVAL)
     return w.start()
 
 
@@ -46,28 +51,24 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 def word_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                 max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the running word count; returns the ``StreamingQuery``."""
+    """Start the running word count; returns the ``StreamingQuery``.
+
+    Counts live in the state store; each micro-batch appends the changed words' absolute
+    counts to a keyed log, so a replayed batch rewrites the same rows.
+    """
     schema = spark.read.parquet(source).select("line").schema
     lines = file_stream(spark, source, schema, max_files_per_trigger)
     counts = lines.select(F.explode(whitespace_tokens("line")).alias("word")).groupBy("word").count()
-    counts_table = VersionedTable(spark, table)
+    log = KeyedLog(spark, table, "word")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select("word", F.col("count").cast("bigint").alias("n"))
-
-        def merge(current: DataFrame | None, upd: DataFrame) -> DataFrame:
-            if current is None:
-                return upd
-            return current.join(upd.select("word"), "word", "left_anti").unionByName(upd)
-
-        counts_table.upsert(updates, batch_id + 1, merge)
+        log.write_batch(batch.select("word", F.col("count").cast("bigint").alias("n")), batch_id)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(commit), checkpoint, available_now)
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    df = VersionedTable(spark, table).read()
-    return df if df is not None else spark.createDataFrame([], "word string, n bigint")
+    return KeyedLog(spark, table, "word").current("word string, n bigint")
 
 
 # ---------------------------------------------------------------------------
@@ -77,18 +78,25 @@ def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def device_profiles(spark: SparkSession, source: str, table: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the profile stream; returns the ``StreamingQuery``.
+
+    The profile state (chosen report, earliest sighting, load dates) is a streaming
+    aggregation kept in the state store; each micro-batch appends the changed devices'
+    complete profiles to a keyed log.
+    """
     schema = spark.read.parquet(source).schema
     rows = file_stream(spark, source, schema, max_files_per_trigger)
-    target = VersionedTable(spark, table)
+    log = KeyedLog(spark, table, "device_key")
+    state = profile_state(rows)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(profile_state(batch), batch_id + 1, merge_states)
+        log.write_batch(profiles(batch), batch_id)
 
-    return _run(rows.writeStream.foreachBatch(commit), checkpoint, available_now)
+    return _run(state.writeStream.outputMode("update").foreachBatch(commit), checkpoint, available_now)
 
 
 def read_device_profiles(spark: SparkSession, table: str) -> DataFrame:
-    return profiles(VersionedTable(spark, table).read())
+    return KeyedLog(spark, table, "device_key").current().select(*PROFILE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -96,35 +104,33 @@ def read_device_profiles(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def merge_postings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Index rows ``(term, docs array)`` merged with a batch's ``(term, doc)`` postings."""
-    new = batch.groupBy("term").agg(F.collect_list("doc").alias("docs"))
-    if current is None:
-        merged = new
-    else:
-        merged = (current.unionByName(new).groupBy("term")
-                  .agg(F.flatten(F.collect_list("docs")).alias("docs")))
-    return merged.select("term", F.sort_array("docs").alias("docs"))
-
-
 def term_index(spark: SparkSession, source: str, table: str, checkpoint: str, quarantine: str,
                max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the incremental term index; returns the index and quarantine ``StreamingQuery``s.
+
+    Bad lines of each micro-batch go to its own quarantine folder.  Postings (a term once
+    per line that holds it) are a streaming aggregation in the state store; each
+    micro-batch appends the changed terms' complete posting lists to a keyed log, so a
+    replayed batch rewrites the same rows and no posting is doubled or lost.
+    """
     schema = spark.read.parquet(source).select("path", "offset", "line").schema
     lines = file_stream(spark, source, schema, max_files_per_trigger)
-    index = VersionedTable(spark, table)
+    parsed = doc_text_lines(lines)
+    bad = parsed.where(~F.col("_ok")).select("path", "offset", "line")
+    postings = term_postings(parsed.where("_ok")).groupBy("term").agg(F.collect_list("doc").alias("docs"))
+    log = KeyedLog(spark, table, "term")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        parsed = doc_text_lines(batch).persist()
-        parsed.where(~F.col("_ok")).select("path", "offset", "line").write.mode("overwrite").parquet(
-            f"{quarantine}/batch={batch_id}")
-        index.upsert(term_postings(parsed.where("_ok")), batch_id + 1, merge_postings)
-        parsed.unpersist()
+        log.write_batch(batch.select("term", F.array_join(F.sort_array("docs"), " ").alias("docs")), batch_id)
+
+    def commit_bad(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
 
-    return _run(lines.writeStream.foreachBatch(commit), checkpoint, available_now)
+    index_query = _run(postings.writeStream.outputMode("update").foreachBatch(commit), checkpoint + "/index",
+                       available_now)
+    bad_query = _run(bad.writeStream.foreachBatch(commit_bad), checkpoint + "/quarantine", available_now)
+    return index_query, bad_query
 
 
 def read_term_index(spark: SparkSession, table: str) -> DataFrame:
-    df = VersionedTable(spark, table).read()
-    if df is None:
-        return spark.createDataFrame([], "term string, docs string")
-    return df.select("term", F.array_join("docs", " ").alias("docs"))
+    return KeyedLog(spark, table, "term").current("term string, docs string")

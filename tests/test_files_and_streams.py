@@ -108,8 +108,8 @@ def test_term_index_stream_in_batches_equals_batch_index(spark, sf001, scratch):
     src = scratch + "/in"
     spark.read.parquet(f"{sf001}/doc_lines.parquet").repartition(5).write.parquet(src)
     out = scratch + "/out"
-    q = incremental.term_index(spark, src, out + "/idx", out + "/ckpt", out + "/bad", max_files_per_trigger=1)
-    q.awaitTermination()
+    for q in incremental.term_index(spark, src, out + "/idx", out + "/ckpt", out + "/bad", max_files_per_trigger=1):
+        q.awaitTermination()
     got = incremental.read_term_index(spark, out + "/idx")
     from millrace.plans import doc_jobs
     want = doc_jobs.term_index_job(spark, sf001, scratch + "/batch")
@@ -124,3 +124,23 @@ def test_daily_partition_load_rerun_replaces_days(spark, sf001, scratch):
     assert sorted(map(repr, again.collect())) == before
     days = glob.glob(target + "/data_date=*")
     assert len(days) == again.select("data_date").distinct().count()
+
+
+def test_profile_stream_stopped_midway_resumes_without_loss(spark, sf001, scratch, monkeypatch):
+    import time
+    src = scratch + "/in"
+    rows = spark.read.parquet(f"{sf001}/device_info.parquet")
+    rows.repartition(6).write.parquet(src)
+    out = scratch + "/out"
+    monkeypatch.setattr(incremental, "TRIGGER_INTERVAL", "1 second")
+    q = incremental.device_profiles(spark, src, out + "/p", out + "/ckpt", max_files_per_trigger=1,
+                                    available_now=False)
+    deadline = time.time() + 120
+    while (q.lastProgress is None or q.lastProgress["batchId"] < 1) and time.time() < deadline:
+        time.sleep(0.5)
+    q.stop()  # stopped part-way through the files
+    q = incremental.device_profiles(spark, src, out + "/p", out + "/ckpt", max_files_per_trigger=1)
+    q.awaitTermination()
+    got = incremental.read_device_profiles(spark, out + "/p")
+    want = profiles(profile_state(rows))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
