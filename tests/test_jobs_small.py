@@ -224,7 +224,23 @@ def test_ancestors_match_bfs_with_one_and_two_steps(spark, monkeypatch):
     edges = {(f"n{rnd.randint(0, 60)}", f"n{rnd.randint(0, 60)}") for _ in range(90)}
     df = spark.createDataFrame(sorted(edges), "child string, parent string")
     want = _bfs_closure(edges)
+    nodes = {n for e in edges for n in e}
+    kids = {}
+    for c, p in edges:
+        kids.setdefault(p, set()).add(c)
+    depth = {n: 0 for n in nodes - {c for c, _ in edges}}
+    frontier = list(depth)
+    while frontier:
+        nxt = []
+        for p in frontier:
+            for c in kids.get(p, ()):
+                if c not in depth:
+                    depth[c] = depth[p] + 1
+                    nxt.append(c)
+        frontier = nxt
     for growth in (4, 0):  # 0 forces one parent step per round
         monkeypatch.setattr(graph, "TWO_STEP_MAX_GROWTH", growth)
         got = {(r.descendant, r.ancestor): r.min_depth for r in graph.ancestors(df).collect()}
         assert got == want
+        levels = {r.node: r.depth for r in graph.generation_depth(df).collect()}
+        assert levels == {n: depth.get(n) for n in nodes}
