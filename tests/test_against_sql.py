@@ -119,3 +119,34 @@ def test_rank_numbers_over_many_ranges(spark, sf001, duck, scratch):
     got = Counter(tuple(r) for r in df.collect())
     want = Counter(tuple(r) for r in duck.sql(reading_jobs.NUMBER_RANKS_SQL).fetchall())
     assert got == want
+
+
+# Repeated keys in the odd tables create ties the profile rule leaves open.
+ODD_SKIP = {"device_profile_upsert", "device_profile_stream_upsert"}
+ODD_CASES = [(j, s) for j, s in CASES if j.__name__ not in ODD_SKIP]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    con = duckdb.connect()
+    for f in os.listdir(odd_dir):
+        if f.endswith(".parquet"):
+            con.sql(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{odd_dir}/{f}')")
+    return con
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES,
+                         ids=[f"odd-{j.__module__.rsplit('.', 1)[-1]}.{j.__name__}" for j, _ in ODD_CASES])
+def test_job_matches_sql_on_odd_tables(spark, odd_dir, odd_duck, job, sql):
+    df = job(spark, odd_dir)
+    got = Counter(tuple(_norm(r[c]) for c in df.columns) for r in df.collect())
+    want = Counter(tuple(_norm(x) for x in r) for r in odd_duck.sql(sql).fetchall())
+    assert got == want
