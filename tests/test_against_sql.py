@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from millrace.plans import device_jobs, doc_jobs, kin_jobs, list_jobs, reading_jobs, score_jobs, stream_jobs
+from millrace.plans import audience_jobs, device_jobs, doc_jobs, kin_jobs, list_jobs, reading_jobs, score_jobs, stream_jobs
 from millrace.plans import text_jobs, udf_jobs
 
 CASES = [
@@ -58,6 +58,7 @@ CASES = [
     (device_jobs.late_rows_report, device_jobs.LATE_ROWS_SQL),
     (device_jobs.device_first_seen_cohorts, device_jobs.FIRST_SEEN_COHORTS_SQL),
     (device_jobs.ip_prefix_device_counts, device_jobs.IP_PREFIX_COUNTS_SQL),
+    (audience_jobs.device_lookalike_by_apps, audience_jobs.LOOKALIKE_SQL),
     (device_jobs.app_pair_cooccurrence, device_jobs.APP_PAIRS_SQL),
     (device_jobs.device_city_changes, device_jobs.CITY_CHANGES_SQL),
     (device_jobs.device_row_validation, device_jobs.ROW_PROBLEMS_SQL),
