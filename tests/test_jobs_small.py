@@ -217,7 +217,7 @@ def _bfs_closure(edges):
     return out
 
 
-def test_ancestors_match_bfs_with_one_and_two_steps(spark, monkeypatch):
+def test_ancestors_match_bfs_with_several_steps_per_round(spark, monkeypatch):
     import random
     from millrace.operators import graph
     rnd = random.Random(5)
@@ -238,8 +238,9 @@ def test_ancestors_match_bfs_with_one_and_two_steps(spark, monkeypatch):
                     depth[c] = depth[p] + 1
                     nxt.append(c)
         frontier = nxt
-    for growth in (4, 0):  # 0 forces one parent step per round
-        monkeypatch.setattr(graph, "TWO_STEP_MAX_GROWTH", growth)
+    for growth, stride in ((4, 2), (4, 4), (20, 8), (0, 8)):  # growth 0 forces one parent step per round
+        monkeypatch.setattr(graph, "HOP_TABLE_MAX_GROWTH", growth)
+        monkeypatch.setattr(graph, "MAX_STRIDE", stride)
         got = {(r.descendant, r.ancestor): r.min_depth for r in graph.ancestors(df).collect()}
         assert got == want
         levels = {r.node: r.depth for r in graph.generation_depth(df).collect()}
