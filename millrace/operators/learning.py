@@ -63,7 +63,7 @@ class TagModels:
 
 
 def train_tag_models(profiles: DataFrame, min_devices: int = 2, smoothing: float = 1.0,
-                     threads: int = 4) -> TagModels:
+                     threads: int = 8) -> TagModels:
     """One Bernoulli naive Bayes model per tag held by a training device.
 
     ``profiles`` are the training profiles (``apps``, ``tags``).  Apps held by fewer than
