@@ -22,6 +22,7 @@ from millrace.functions.device import (
     os_name,
 )
 from millrace.operators.aggregates import top_n_per_group
+from millrace.operators.joins import maybe_broadcast
 from millrace.operators.profiles import merge_states, profile_state, profiles
 from millrace.plans.common import output_dir
 from millrace.plans.sql_text import device_key as key_sql
@@ -222,8 +223,12 @@ def app_pair_cooccurrence(spark: SparkSession, data_dir: str, min_devices: int =
     over many tasks.
     """
     apps = device_apps(spark, data_dir)
-    common = apps.groupBy("app").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") >= min_devices)
-    kept = apps.join(common.select("app"), "app", "left_semi")
+    # one row per app, checkpointed so that the size check and the join read it cheaply;
+    # broadcast when small, so raw rows are never shuffled by app (an app on a third of
+    # all devices would land in one task)
+    common = session.checkpointed(apps.groupBy("app").agg(F.count(F.lit(1)).alias("d"))
+                                  .where(F.col("d") >= min_devices).select("app"))
+    kept = apps.join(maybe_broadcast(common), "app", "left_semi")
     # slices per device from its app count; the window's shuffle by device also serves the pair join
     sized = kept.withColumn("_s", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("device_key"))
                                          / F.lit(PAIR_SLICE)).cast("int"))
