@@ -88,8 +88,12 @@ def train_tag_models(profiles: DataFrame, min_devices: int = 2, smoothing: float
     return TagModels(vocab, models)
 
 
-def score_tags(tag_models: TagModels, profiles: DataFrame, key: str = "device_key") -> DataFrame:
-    """``[key, tag, probability, predicted, actual]`` for every profile and every modelled tag."""
+def score_tags(tag_models: TagModels, profiles: DataFrame, key: str = "device_key",
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """``[key, tag, probability, predicted, actual, *keep]`` for every profile and modelled tag.
+
+    ``keep`` names profile columns carried into every output row of the device.
+    """
     df = tag_models.vocabulary.transform(profiles)
     names = sorted(tag_models.models)
     for i, tag in enumerate(names):
@@ -98,10 +102,10 @@ def score_tags(tag_models: TagModels, profiles: DataFrame, key: str = "device_ke
         df = m.transform(df)
     per_tag = F.array(*[F.struct(F.lit(t).alias("tag"), vector_to_array(F.col(f"_p{i}"))[1].alias("probability"))
                         for i, t in enumerate(names)])
-    out = df.select(key, "tags", F.explode(per_tag).alias("s"))
+    out = df.select(key, "tags", *keep, F.explode(per_tag).alias("s"))
     return out.select(key, "s.tag", "s.probability",
                       (F.col("s.probability") >= 0.5).alias("predicted"),
-                      F.array_contains("tags", F.col("s.tag")).alias("actual"))
+                      F.array_contains("tags", F.col("s.tag")).alias("actual"), *keep)
 
 
 def tag_model_quality(scored: DataFrame) -> DataFrame:

@@ -71,9 +71,7 @@ def tag_from_apps_model(spark: SparkSession, data_dir: str, min_devices: int = 2
     """
     profiles = profile_table(spark, data_dir).withColumn("held_out", held_out())
     models = train_tag_models(profiles.where(~F.col("held_out")), min_devices=min_devices)
-    scored = score_tags(models, profiles.select("device_key", "apps", "tags"))
-    flags = profiles.select("device_key", "held_out")
-    return scored.join(flags, "device_key")
+    return score_tags(models, profiles, keep=("held_out",))
 
 
 def device_segments_by_tags(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:

@@ -163,7 +163,8 @@ def test_segments_separate_distinct_audiences(spark, scratch):
         truth[_uuid(n)] = g
     reports.append((_uuid(999), [], None, 20260901))
     write_devices(spark, scratch, reports)
-    got = {r.device_key: r.segment for r in audience_jobs.device_segments_by_tags(spark, scratch, k=3).collect()}
+    segments = audience_jobs.device_segments_by_tags(spark, scratch, k=3)
+    got = {r.device_key: r.segment for r in segments.collect()}
     assert got.pop(_uuid(999)) is None
     assert got.keys() == truth.keys()
     by_group = {}
@@ -171,3 +172,8 @@ def test_segments_separate_distinct_audiences(spark, scratch):
         by_group.setdefault(truth[dev], set()).add(seg)
     assert all(len(s) == 1 for s in by_group.values())
     assert len({next(iter(s)) for s in by_group.values()}) == 3
+    summary = {r.segment: r for r in audience_jobs.segment_summary(
+        segments, audience_jobs.profile_table(spark, scratch), top_tags=2).collect()}
+    assert sum(r.devices for r in summary.values()) == 151
+    for g, segs in by_group.items():
+        assert sorted(summary[next(iter(segs))].top_tags) == sorted(groups[g][1])
