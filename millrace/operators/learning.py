@@ -32,6 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HELD_OUT_PERCENT = 20
+# Spark ML attribute metadata of a 0/1 label column.
+BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def device_profiles(rows: DataFrame, key: str = "device_key", apps: str = "app_list",
@@ -77,7 +79,9 @@ def train_tag_models(profiles: DataFrame, min_devices: int = 2, smoothing: float
         names = [r["tag"] for r in train.select(F.explode("tags").alias("tag")).distinct().collect()]
 
         def fit(tag: str) -> tuple[str, NaiveBayesModel]:
-            labelled = train.select("features", F.array_contains("tags", tag).cast("double").alias("label"))
+            # declared two-valued, so the fit needs no extra pass to find the number of classes
+            labelled = train.select("features", F.array_contains("tags", tag).cast("double")
+                                    .alias("label", metadata=BINARY_LABEL))
             nb = NaiveBayes(modelType="bernoulli", smoothing=smoothing, featuresCol="features", labelCol="label")
             return tag, nb.fit(labelled)
 
