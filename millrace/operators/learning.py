@@ -60,7 +60,7 @@ def held_out(key: str = "device_key", percent: int = HELD_OUT_PERCENT) -> F.Colu
 
 @dataclass
 class TagModels:
-    vocabulary: CountVectorizerModel
+    vocabulary: CountVectorizerModel | None  # None when there was nothing to train on
     models: dict[str, NaiveBayesModel]
 
 
@@ -72,6 +72,10 @@ def train_tag_models(profiles: DataFrame, min_devices: int = 2, smoothing: float
     ``min_devices`` training devices carry no evidence that generalises and are left out
     of the vocabulary.
     """
+    usable_apps = (profiles.select(F.explode("apps").alias("app")).groupBy("app").count()
+                   .where(F.col("count") >= min_devices))
+    if usable_apps.isEmpty():
+        return TagModels(None, {})
     vocab = CountVectorizer(inputCol="apps", outputCol="features", binary=True,
                             minDF=float(min_devices), vocabSize=1 << 30).fit(profiles)
     train = vocab.transform(profiles).select("features", "tags").persist(StorageLevel.MEMORY_AND_DISK)
@@ -98,6 +102,12 @@ def score_tags(tag_models: TagModels, profiles: DataFrame, key: str = "device_ke
 
     ``keep`` names profile columns carried into every output row of the device.
     """
+    if tag_models.vocabulary is None or not tag_models.models:
+        schema = profiles.select(key, *keep).schema
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields[1:])
+        return profiles.sparkSession.createDataFrame(
+            [], f"`{key}` string, tag string, probability double, predicted boolean, actual boolean"
+            + (f", {fields}" if fields else ""))
     df = tag_models.vocabulary.transform(profiles)
     names = sorted(tag_models.models)
     for i, tag in enumerate(names):
@@ -139,6 +149,11 @@ def segment_devices(profiles: DataFrame, k: int = 8, seed: int = 7, max_iter: in
     has_any = (F.size("tags") > 0) | (F.size("apps") > 0)
     usable = profiles.where(has_any).persist(StorageLevel.MEMORY_AND_DISK)
     feats = None
+    empty = profiles.where(~has_any).select(key, F.lit(None).cast("int").alias("segment"), "tags", "apps")
+    out_cols = [key, "segment", F.size("tags").alias("n_tags"), F.size("apps").alias("n_apps")]
+    if usable.isEmpty():
+        usable.unpersist()
+        return empty.select(*out_cols)
     try:
         tag_vec = CountVectorizer(inputCol="tags", outputCol="_tv", binary=True, vocabSize=1 << 30).fit(usable)
         app_vec = CountVectorizer(inputCol="apps", outputCol="_av", binary=True, vocabSize=1 << 30).fit(usable)
@@ -160,6 +175,4 @@ def segment_devices(profiles: DataFrame, k: int = 8, seed: int = 7, max_iter: in
         usable.unpersist()
         if feats is not None:
             feats.unpersist()
-    empty = profiles.where(~has_any).select(key, F.lit(None).cast("int").alias("segment"), "tags", "apps")
-    return assigned.unionByName(empty).select(
-        key, "segment", F.size("tags").alias("n_tags"), F.size("apps").alias("n_apps"))
+    return assigned.unionByName(empty).select(*out_cols)

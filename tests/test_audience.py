@@ -177,3 +177,20 @@ def test_segments_separate_distinct_audiences(spark, scratch):
     assert sum(r.devices for r in summary.values()) == 151
     for g, segs in by_group.items():
         assert sorted(summary[next(iter(segs))].top_tags) == sorted(groups[g][1])
+
+
+def test_tables_without_usable_devices(spark, scratch):
+    # only the all-zero id, a blank id and a null id: no device has a key
+    reports = [("00000000-0000-0000-0000-000000000000", ["a"], ["x"], 20260901), ("  ", ["a"], ["x"], 20260901),
+               (None, ["b"], ["y"], 20260902)]
+    write_devices(spark, scratch, reports)
+    assert audience_jobs.device_lookalike_by_apps(spark, scratch).count() == 0
+    scored = audience_jobs.tag_from_apps_model(spark, scratch)
+    assert scored.count() == 0 and scored.columns[-1] == "held_out"
+    assert audience_jobs.device_segments_by_tags(spark, scratch).count() == 0
+
+
+def test_tag_model_with_only_rare_apps(spark, scratch):
+    # every app is on one device only, so no app can carry evidence to another device
+    write_devices(spark, scratch, [(_uuid(n), [f"solo.{n}"], ["x"], 20260901) for n in range(20)])
+    assert audience_jobs.tag_from_apps_model(spark, scratch).count() == 0
