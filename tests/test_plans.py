@@ -1,8 +1,10 @@
 """Physical plans: no Python workers outside the extension points, pruned scans."""
 
+import re
+
 import pytest
 
-from millrace.plans import device_jobs, doc_jobs, kin_jobs, list_jobs, score_jobs, text_jobs, udf_jobs
+from millrace.plans import audience_jobs, device_jobs, doc_jobs, kin_jobs, list_jobs, score_jobs, text_jobs, udf_jobs
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -13,7 +15,7 @@ JVM_ONLY = [
     kin_jobs.site_factory_counts, list_jobs.keyed_lists_merge_by_id, device_jobs.device_daily_active,
     device_jobs.device_os_share, device_jobs.top_apps_per_city, device_jobs.tag_device_index,
     device_jobs.app_pair_cooccurrence, device_jobs.device_city_changes, device_jobs.ip_prefix_device_counts,
-    doc_jobs.doc_term_tfidf,
+    doc_jobs.doc_term_tfidf, audience_jobs.device_lookalike_by_apps,
 ]
 
 
@@ -41,3 +43,16 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_top_n_per_group_limits_before_the_shuffle(spark, sf001):
     plan = _plan(text_jobs.top_words_per_file(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_app_pairs_never_shuffle_raw_rows_by_app(spark, sf001):
+    # the small list of common apps is broadcast in the plan as written, not only after a shuffle ran
+    plan = _plan(device_jobs.app_pair_cooccurrence(spark, sf001))
+    assert re.search(r"BroadcastHashJoin \[app#\d+\], \[app#\d+\], LeftSemi", plan)
+    assert not re.search(r"Exchange hashpartitioning\(app#\d+,", plan)
+
+
+def test_lookalike_broadcasts_the_profile_and_prunes_the_scan(spark, sf001):
+    plan = _plan(audience_jobs.device_lookalike_by_apps(spark, sf001))
+    assert re.search(r"BroadcastHashJoin \[app#\d+\], \[app#\d+\], LeftOuter", plan)
+    assert "ReadSchema: struct<device_id:string,app_list:array<string>>" in plan
