@@ -38,19 +38,24 @@ def tag_audience(spark: SparkSession, data_dir: str, tag: str) -> DataFrame:
 
 
 def device_lookalike_by_apps(spark: SparkSession, data_dir: str, seed_tag: str | None = None,
-                             top: int | None = None) -> DataFrame:
-    """Devices outside a tag's audience ranked by app-set similarity to that audience.
-
-    The seed audience is every device that carried ``seed_tag`` (by default the tag held
-    by the most devices); the result lists every other device sharing an app with the
-    seeds: ``[device_key, shared_apps, apps, score]``, score being the cosine between the
-    device's apps and the seeds' IDF-weighted app profile.  ``top`` keeps only the
-    best-scored devices, for an expansion of fixed size.
+                             top: int | None = None, seed_ids: DataFrame | None = None) -> DataFrame:
+    """Devices outside a seed audience ranked by app-set similarity to that audience.
+
+    The seed audience is ``seed_ids`` when given (a table whose ``device_id`` column holds
+    advertising ids in any case or padding), else every device that carried ``seed_tag``
+    (by default the tag held by the most devices).  The result lists every other device
+    sharing an app with the seeds: ``[device_key, shared_apps, apps, score]``, score being
+    the cosine between the device's apps and the seeds' IDF-weighted app profile.  ``top``
+    keeps only the best-scored devices, for an expansion of fixed size.
     """
-    tag = seed_tag if seed_tag is not None else most_common_tag(spark, data_dir)
-    if tag is None:
-        return spark.createDataFrame([], "device_key string, shared_apps bigint, apps bigint, score double")
-    scored = lookalike_scores(device_apps(spark, data_dir), tag_audience(spark, data_dir, tag))
+    if seed_ids is not None:
+        seeds = keyed(seed_ids.select("device_id")).select("device_key").distinct()
+    else:
+        tag = seed_tag if seed_tag is not None else most_common_tag(spark, data_dir)
+        if tag is None:
+            return spark.createDataFrame([], "device_key string, shared_apps bigint, apps bigint, score double")
+        seeds = tag_audience(spark, data_dir, tag)
+    scored = lookalike_scores(device_apps(spark, data_dir), seeds)
     if top is not None:
         scored = scored.orderBy(F.col("score").desc(), F.col("device_key").asc()).limit(top)
     return scored

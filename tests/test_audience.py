@@ -194,3 +194,19 @@ def test_tag_model_with_only_rare_apps(spark, scratch):
     # every app is on one device only, so no app can carry evidence to another device
     write_devices(spark, scratch, [(_uuid(n), [f"solo.{n}"], ["x"], 20260901) for n in range(20)])
     assert audience_jobs.tag_from_apps_model(spark, scratch).count() == 0
+
+
+def test_lookalikes_from_a_seed_list(spark, scratch):
+    reports = [(_uuid(n), [f"a{n % 5}", f"b{n % 3}"], [], 20260901) for n in range(30)]
+    write_devices(spark, scratch, reports)
+    # seed ids as a caller might send them: upper case, padded, repeated, one unknown id
+    seeds = spark.createDataFrame([(" " + _uuid(0).upper(),), (_uuid(0),), (_uuid(7),), (_uuid(999),)],
+                                  "device_id string")
+    got = {r.device_key: r.score for r in
+           audience_jobs.device_lookalike_by_apps(spark, scratch, seed_ids=seeds).collect()}
+    # the same audience expressed as a tag gives the same scores
+    tagged = [(d, a, ["seed"] if d in (_uuid(0), _uuid(7)) else [], day) for d, a, _, day in reports]
+    want = brute_lookalikes(tagged, "seed")
+    assert got.keys() == want.keys() and _uuid(0) not in got
+    for k, (_, _, score) in want.items():
+        assert got[k] == pytest.approx(score, rel=1e-9)
