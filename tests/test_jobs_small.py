@@ -1,6 +1,6 @@
 """Small exact cases: inputs built here, expected results worked out by hand."""
 
-from conftest import write_lines_table
+from line_tables import write_lines_table
 from millrace.operators.ranking import dense_rank_values
 from millrace.plans import doc_jobs, kin_jobs, list_jobs, people_jobs, reading_jobs, score_jobs, text_jobs
 
