@@ -61,3 +61,18 @@ def test_inverting_twice_restores_the_pairs(spark):
     index = inverted_index(df)
     back = index.select(F.explode(F.split("ids", ",")).alias("id"), "item")
     assert _bag(back.select("id", "item")) == Counter((i, x) for i, items in rows for x in items)
+
+
+def test_bucketed_postings_split_each_list_without_losing_ids(spark, sf001):
+    from millrace.operators.indexing import term_index
+    from millrace.operators.parsing import doc_text_lines
+    lines = doc_text_lines(spark.read.parquet(f"{sf001}/doc_lines.parquet")).where("_ok")
+    whole = {r.term: Counter(r.docs.split(" ")) for r in term_index(lines).collect()}
+    parts = {}
+    for r in term_index(lines, buckets=4).collect():
+        assert 0 <= r.bucket < 4
+        ids = r.docs.split(" ")
+        assert ids == sorted(ids)
+        parts.setdefault(r.term, Counter()).update(ids)
+    assert parts == whole
+    assert max(len(v) for v in parts.values()) > 1
