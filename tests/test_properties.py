@@ -1,4 +1,4 @@
-"""Properties at sf0.01: results do not depend on partitioning, counts add up, ranks have no gaps."""
+"""Properties on the small scale tables: results do not depend on partitioning, counts add up, ranks have no gaps."""
 
 from collections import Counter
 
