@@ -189,11 +189,16 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_first_seen_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices per (first load date, days since), from one row per (device, day).
+
+    The first day is a window minimum over each device's days: the rows are deduplicated
+    map-side first, so even the busiest device brings at most one row per day, and no
+    join back to a per-device table is needed.
+    """
     days = keyed(device_rows(spark, data_dir)).select("device_key", "data_date").distinct()
-    cohort = days.groupBy("device_key").agg(F.min("data_date").alias("cohort_date"))
-    joined = days.join(cohort, "device_key")
+    first = days.withColumn("cohort_date", F.min("data_date").over(Window.partitionBy("device_key")))
     offset = F.datediff(load_date("data_date"), load_date("cohort_date")).cast("int")
-    return (joined.select("cohort_date", offset.alias("day_offset"))
+    return (first.select("cohort_date", offset.alias("day_offset"))
             .groupBy("cohort_date", "day_offset").agg(F.count(F.lit(1)).alias("devices")))
 
 
