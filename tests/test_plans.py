@@ -56,3 +56,8 @@ def test_lookalike_broadcasts_the_profile_and_prunes_the_scan(spark, sf001):
     plan = _plan(audience_jobs.device_lookalike_by_apps(spark, sf001))
     assert re.search(r"BroadcastHashJoin \[app#\d+\], \[app#\d+\], LeftOuter", plan)
     assert "ReadSchema: struct<device_id:string,app_list:array<string>>" in plan
+
+
+def test_first_seen_cohorts_need_no_join(spark, sf001):
+    plan = _plan(device_jobs.device_first_seen_cohorts(spark, sf001))
+    assert "Window" in plan and "Join" not in plan
