@@ -73,11 +73,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
-    """All words of the texts, hashed with A-Z lower-cased unless ``lower`` is false."""
+def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = True,
+             cuts: np.ndarray | None = None) -> Words:
+    """All words of the texts, hashed with A-Z lower-cased unless ``lower`` is false.
+
+    ``cuts`` may mark bytes (from the second on) that start a new word inside a run.
+    """
     word = IS_WORD[data]
     goes_on = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_and(word[:-1], word[1:], out=goes_on[1:-1]) if len(data) > 1 else None
+    if len(data) > 1:
+        np.logical_and(word[:-1], word[1:], out=goes_on[1:-1])
+        if cuts is not None:
+            goes_on[1:-1] &= ~cuts
     goes_on[offsets] = False
     start = np.flatnonzero(word & ~goes_on[:-1])
     end = np.flatnonzero(word & ~goes_on[1:]) + 1
