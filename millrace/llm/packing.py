@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import BROADCAST_IDS, stored
+from millrace.llm.tables import small_side, stored
 from millrace.llm.token_ids import encoded_slices
 from millrace.llm.token_store import binary_rows
 
@@ -157,10 +157,9 @@ def packed_pieces(docs: DataFrame, capacity: int = 4096, end_id: int = 1, vocabu
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = Plan(counts, capacity).table()
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = by_task.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    if by_task.count() <= BROADCAST_IDS:
-        before = F.broadcast(before)
-    return (pieces.join(before, ["task", "length"])
+    before = stored(by_task.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")),
+                    "packing_offsets")
+    return (pieces.join(small_side(before), ["task", "length"])
             .select("doc_id", "piece", "start", "length", "ids", (F.col("number") + F.col("before")).alias("number"))
             .mapInArrow(_place(plan), "doc_id long, piece int, start long, length long, ids binary, "
                                       "sequence_id long, offset long"))

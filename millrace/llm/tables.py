@@ -26,5 +26,9 @@ def only_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
 
     Up to ``BROADCAST_IDS`` ids (16 MB of longs) are broadcast, so ``df`` stays where it is.
     """
-    few = ids.count() <= BROADCAST_IDS
-    return df.join(F.broadcast(ids) if few else ids, column, "left_semi")
+    return df.join(small_side(ids), column, "left_semi")
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """A stored table as the smaller side of a join: broadcast up to ``BROADCAST_IDS`` rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_IDS else df
