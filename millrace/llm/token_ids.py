@@ -9,8 +9,9 @@ special tokens are cut at white space only.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow as pa
 from millrace.llm.text_arrays import LOWER, text_bytes, text_slices, words_of
 
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 2_000_000
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -32,7 +33,7 @@ _SIGN[[ord("'"), *range(48, 58)]] = False
 
 
 class PieceIds:
-    """Token ids of text pieces, remembered up to ``KNOWN_PIECES`` distinct ones."""
+    """Token ids of text pieces, remembered by 64-bit hash for up to ``KNOWN_PIECES`` of them."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
@@ -42,23 +43,29 @@ class PieceIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.hashes, self.number = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.end = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def numbers(self, pieces: list[bytes]) -> np.ndarray:
-        """A number for each piece, by which ``take`` finds its ids."""
-        if len(self.number) > KNOWN_PIECES:
+    def numbers(self, hashes: np.ndarray, piece: Callable[[int], bytes]) -> np.ndarray:
+        """A number for each of the ascending ``hashes``, by which ``take`` finds its ids.
+
+        ``piece(i)`` is the text behind ``hashes[i]``; it is asked for new ones only.
+        """
+        if len(self.hashes) > KNOWN_PIECES:
             self._forget()
-        new = [p for p in pieces if p not in self.number]
-        if new:
-            coded = self.tokenizer.encode_batch([p.decode("utf-8", "replace") for p in new],
-                                                add_special_tokens=False)
-            for piece in new:
-                self.number[piece] = len(self.number)
-            ids = [x.ids for x in coded]
-            self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], np.uint32)])
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        new = np.flatnonzero(~known)
+        if len(new):
+            texts = [piece(i).decode("utf-8", "replace") for i in new.tolist()]
+            ids = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.number = np.insert(self.number, at[new], len(self.end) - 1 + np.arange(len(new)))
+            self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(ids), np.uint32)])
             self.end = np.concatenate([self.end, self.end[-1] + np.cumsum([len(x) for x in ids])])
-        return np.array([self.number[p] for p in pieces], np.int64)
+            at = np.searchsorted(self.hashes, hashes)
+        return self.number[at]
 
     def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces one after another, and how many each has."""
@@ -88,9 +95,9 @@ def encode_texts(data: np.ndarray, offsets: np.ndarray, known: PieceIds, end_id:
         cuts = (_LETTER[left] & _ENDS_LETTERS[right]) | (_SIGN[left] & _LETTER[right])
         words = words_of(data, offsets, cuts=cuts)
         raw = LOWER[data].tobytes()
-    _, first, kind = np.unique(words.hash, return_index=True, return_inverse=True)
-    spans = zip(words.start[first].tolist(), words.end[first].tolist())
-    ids, count = known.take(known.numbers([raw[a:b] for a, b in spans])[kind])
+    hashes, first, kind = np.unique(words.hash, return_index=True, return_inverse=True)
+    start, end = words.start[first], words.end[first]
+    ids, count = known.take(known.numbers(hashes, lambda i: raw[start[i]:end[i]])[kind])
     length = np.bincount(words.row, weights=count, minlength=n).astype(np.int64)
     at = np.concatenate([[0], np.cumsum(length)])
     ends = np.full(n, end_id, np.uint32)
