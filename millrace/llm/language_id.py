@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.tables import stored
-from millrace.llm.text_arrays import LOWER, mix, text_bytes, text_slices
+from millrace.llm.text_arrays import LETTERS_ONLY, mix, text_bytes, text_slices
 from millrace.llm.text_functions import text_column
 
 GRAM = 5
@@ -34,14 +34,11 @@ LEAST_RATE = 0.1
 NO_LANGUAGE = "und"
 
 _BLANK = 32
-_FOLD = LOWER.copy()
-_FOLD[:97] = _FOLD[123:128] = _BLANK
-_FOLD[65:91] = np.arange(97, 123)
 
 
 def gram_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all n-grams of the texts in order, and the row bounds between them."""
-    folded = _FOLD[data]
+    folded = LETTERS_ONLY[data]
     # capitals from U+00C0 to U+00DE follow the byte C3 and lie 32 below their small letters
     capital = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
     folded[capital] += 32
@@ -104,8 +101,8 @@ class LanguageFilters:
         best, known = shares.argmax(axis=1), shares.max(axis=1)
         names = np.array(self.languages, object)[best]
         names[known == 0] = self.likeliest
-        ascii_letters = np.concatenate([[0], np.cumsum(_FOLD[data] < 128, dtype=np.int64)
-                                        - np.cumsum(_FOLD[data] == _BLANK, dtype=np.int64)])
+        ascii_letters = np.concatenate([[0], np.cumsum(LETTERS_ONLY[data] < 128, dtype=np.int64)
+                                        - np.cumsum(LETTERS_ONLY[data] == _BLANK, dtype=np.int64)])
         for i in np.flatnonzero(ascii_letters[offsets[1:]] == ascii_letters[offsets[:-1]]):
             text = data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")
             if not any(c.isalpha() for c in text):

@@ -25,6 +25,11 @@ IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+# Small letters for ASCII letters, blanks for all other ASCII; bytes of other letters stay.
+LETTERS_ONLY = LOWER.copy()
+LETTERS_ONLY[:97] = LETTERS_ONLY[123:128] = 32
+LETTERS_ONLY[65:91] = np.arange(97, 123)
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -113,7 +118,7 @@ def _power(name: str, base: int, n: int) -> np.ndarray:
     """Powers 0 to n - 1 of ``base`` modulo 2**64, kept for later calls up to a slice's length."""
     known = _powers.get(name)
     if known is None or len(known) < n:
-        known = np.full(max(n, SLICE_BYTES if n > 1 << 16 else 1 << 16), base, np.uint64)
+        known = np.full(max(n, SLICE_BYTES), base, np.uint64)
         known[0] = 1
         known = np.multiply.accumulate(known)
         if len(known) <= SLICE_BYTES:

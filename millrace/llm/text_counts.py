@@ -9,7 +9,7 @@ from millrace.llm.text_arrays import hash_spans, mix, text_bytes, words_of
 SYMBOLS = "#*$%&|<>"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks",
-          "n_digits", "n_short_words")
+          "n_digits", "n_short_words", "n_doubled_words")
 
 _CHARACTER = np.ones(256, dtype=bool)
 _CHARACTER[128:192] = False  # UTF-8 continuation bytes
@@ -79,4 +79,6 @@ def text_counts(column) -> dict[str, np.ndarray]:
         "n_marks": _per_row(_MARK[data], offsets),
         "n_digits": _per_row(_DIGIT[data], offsets),
         "n_short_words": np.bincount(words.row[length <= 3], minlength=n),
+        "n_doubled_words": np.bincount(words.row[1:][_in_row(words.hash[1:], words.row[1:])
+                                                     == _in_row(words.hash[:-1], words.row[:-1])], minlength=n),
     }
