@@ -11,11 +11,7 @@ step sums moments in every task first, so one source may hold most of the rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations_with_replacement
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +30,8 @@ FARTHEST = 10.5
 LEAST_WIDTH = (0.01, 0.02, 0.02, 0.02)
 
 FEATURES = ("x0", "x1", "x2", "x3")
-PAIRS = tuple(combinations_with_replacement(range(len(FEATURES)), 2))
+# (row, column) of a lower triangle, row by row
+PAIRS = tuple((i, j) for i in range(len(FEATURES)) for j in range(i + 1))
 # median of the chi-squared distribution with one degree of freedom per statistic
 CHI_SQUARED_MEDIAN = 3.3567
 
@@ -59,30 +56,31 @@ def fails_limits() -> Column:
 
 
 def _distance() -> Column:
-    """Squared Mahalanobis distance of a row's statistics from its group's centre."""
-    total = F.lit(0.0)
-    for i, j in PAIRS:
-        times = 1.0 if i == j else 2.0
-        total += times * F.col(f"p{i}{j}") * (F.col(f"x{i}") - F.col(f"m{i}")) * (F.col(f"x{j}") - F.col(f"m{j}"))
-    return total
-
-
-_CENTRE = ", ".join(["pool long", *[f"m{i} double" for i in range(len(FEATURES))],
-                     *[f"p{i}{j} double" for i, j in PAIRS]])
+    """Squared Mahalanobis distance of a row's statistics from its group's centre.
 
-
-def _estimates(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance of each group from its count, sums and sums of products."""
-    k = len(FEATURES)
-    for g in groups:
-        n = g["n"].to_numpy(float)[:, None]
-        mean = g[[f"s{i}" for i in range(k)]].to_numpy(float) / n
-        cov = np.zeros((len(g), k, k))
-        for i, j in PAIRS:
-            cov[:, i, j] = cov[:, j, i] = g[f"q{i}{j}"] / n[:, 0] - mean[:, i] * mean[:, j]
-        inverse = np.linalg.inv(cov + np.diag(np.square(LEAST_WIDTH)))
-        yield pd.DataFrame({"pool": g["pool"], **{f"m{i}": mean[:, i] + g[f"m{i}"] for i in range(k)},
-                            **{f"p{i}{j}": inverse[:, i, j] for i, j in PAIRS}})
+    ``l00`` to ``l33`` are the Cholesky factor of the covariance, so this is the squared length
+    of the solution of ``l y = x - m``.
+    """
+    y: list[Column] = []
+    for i in range(len(FEATURES)):
+        rest = F.col(f"x{i}") - F.col(f"m{i}")
+        for j in range(i):
+            rest -= F.col(f"l{i}{j}") * y[j]
+        y.append(rest / F.col(f"l{i}{i}"))
+    return sum((v * v for v in y[1:]), y[0] * y[0])
+
+
+def _estimates(moments: DataFrame) -> DataFrame:
+    """Centre and Cholesky factor of each group from its count, sums and sums of products."""
+    mean = [F.col(f"s{i}") / F.col("n") for i in range(len(FEATURES))]
+    for i, j in PAIRS:
+        left = F.col(f"q{i}{j}") / F.col("n") - mean[i] * mean[j]
+        for k in range(j):
+            left -= F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
+        value = F.sqrt(F.greatest(left, F.lit(0.0)) + LEAST_WIDTH[i] ** 2) if i == j else left / F.col(f"l{j}{j}")
+        moments = moments.withColumn(f"l{i}{j}", value)
+    return moments.select("pool", *[(F.col(f"m{i}") + mean[i]).alias(f"m{i}") for i in range(len(FEATURES))],
+                          *[f"l{i}{j}" for i, j in PAIRS])
 
 
 def _first_centres(rows: DataFrame) -> DataFrame:
@@ -91,7 +89,7 @@ def _first_centres(rows: DataFrame) -> DataFrame:
     found = rows.groupBy("pool").agg(*quartiles)
     width = [F.greatest((F.col(x)[2] - F.col(x)[0]) / 1.349, F.lit(w)) for x, w in zip(FEATURES, LEAST_WIDTH)]
     return found.select("pool", *[F.col(x)[1].alias(f"m{i}") for i, x in enumerate(FEATURES)],
-                        *[(1 / (width[i] * width[i]) if i == j else F.lit(0.0)).alias(f"p{i}{j}") for i, j in PAIRS])
+                        *[(width[i] if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i, j in PAIRS])
 
 
 def _concentrated(rows: DataFrame, centres: DataFrame) -> DataFrame:
@@ -104,21 +102,21 @@ def _concentrated(rows: DataFrame, centres: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), *[F.first(f"m{i}").alias(f"m{i}") for i in range(len(FEATURES))],
         *[F.sum(x).alias(f"s{i}") for i, x in enumerate(shifted)],
         *[F.sum(shifted[i] * shifted[j]).alias(f"q{i}{j}") for i, j in PAIRS])
-    return moments.mapInPandas(_estimates, _CENTRE)
+    return _estimates(moments)
 
 
 def fit_outlier_rule(described: DataFrame) -> DataFrame:
     """Estimates for every ``lang`` and ``source`` of stored rows with the text statistics.
 
-    Returns ``[lang, source, m0.., p00.., width]``, one row per pair; ``width`` scales squared
+    Returns ``[lang, source, m0.., l00.., width]``, one row per pair; ``width`` scales squared
     distances so that their median is that of normal data.
     """
     usable = described.where(~fails_limits())
     sizes = usable.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
     small = F.sum(F.when(F.col("n") < LEAST_GROUP, F.col("n"))).over(Window.partitionBy("lang"))
-    name = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit(""))
-    pool = (F.when(F.col("n") >= LEAST_GROUP, F.xxhash64(F.lit("source"), name("lang"), name("source")))
-            .when(small >= LEAST_GROUP, F.xxhash64(F.lit("language"), name("lang"))).otherwise(F.lit(0)))
+    lang, source = (F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in ("lang", "source"))
+    pool = (F.when(F.col("n") >= LEAST_GROUP, F.xxhash64(F.lit("source"), lang, source))
+            .when(small >= LEAST_GROUP, F.xxhash64(F.lit("language"), lang)).otherwise(F.lit(0)))
     pools = stored(sizes.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), pool.alias("pool")),
                    "mcd_groups")
     rows = stored(usable.join(small_side(pools), F.col("lang").eqNullSafe(F.col("of_lang"))

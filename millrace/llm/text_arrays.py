@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 IS_WORD = np.ones(256, dtype=bool)
 IS_WORD[[9, 10, 11, 12, 13, 32]] = False
