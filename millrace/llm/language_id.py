@@ -64,7 +64,7 @@ def gram_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 class LanguageFilters:
     """The filters of all languages, as rows of 64 languages by slots."""
 
-    def __init__(self, grams: dict[str, np.ndarray], likeliest: str):
+    def __init__(self, grams: dict[str, np.ndarray], likeliest: str = NO_LANGUAGE):
         self.languages, self.likeliest = sorted(grams), likeliest
         self.slots = np.zeros((-(-len(grams) // 64), 1 << FILTER_BITS), np.uint64)
         self.chance = np.zeros(len(grams))
@@ -97,9 +97,9 @@ class LanguageFilters:
     def identify(self, texts: pa.Array) -> pa.Array:
         """``language``, ``score`` and ``known`` of each text of an Arrow array."""
         data, offsets = text_bytes(texts)
-        shares = self.shares(data, offsets)
+        shares = self.shares(data, offsets) if self.languages else np.zeros((len(texts), 1))
         best, known = shares.argmax(axis=1), shares.max(axis=1)
-        names = np.array(self.languages, object)[best]
+        names = np.array(self.languages or [NO_LANGUAGE], object)[best]
         names[known == 0] = self.likeliest
         ascii_letters = np.concatenate([[0], np.cumsum(LETTERS_ONLY[data] < 128, dtype=np.int64)
                                         - np.cumsum(LETTERS_ONLY[data] == _BLANK, dtype=np.int64)])
@@ -130,13 +130,14 @@ def _grams_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def learn_languages(docs: DataFrame) -> LanguageFilters:
     """Learn filters from ``text`` and ``lang`` of about ``SAMPLE_DOCUMENTS`` rows per language.
 
-    Rows without a language teach nothing.  The rows are drawn by a hash of ``doc_id``.
+    Rows without a language or a text teach nothing; if there are no others, no language is
+    known and every text is ``und``.  The rows are drawn by a hash of ``doc_id``.
     """
     labelled = docs.where("lang is not null and text is not null")
     # one row per language
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        raise ValueError("no row has both a text and a language")
+        return LanguageFilters({})
     draw = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1_000_000))
     share = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, 1e6 * SAMPLE_DOCUMENTS / n)])
     grams = (labelled.where(draw < share[F.col("lang")]).select("lang", "text")
@@ -154,7 +155,12 @@ def learn_languages(docs: DataFrame) -> LanguageFilters:
 
 
 def in_known_language(docs: DataFrame, filters: LanguageFilters, least_known: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` in a learned language: it contains ``least_known`` of their n-grams."""
+    """The rows of ``docs`` in a learned language: it contains ``least_known`` of their n-grams.
+
+    Texts that are null, empty or have no letter go.  If no language was learned, all rows stay.
+    """
+    if not filters.languages:
+        return docs
     found = filters.of(F.col("text"))
     return (docs.select(F.struct("*").alias("row"), found.alias("found"))
             .where((F.col("found.known") >= least_known) & (F.col("found.language") != NO_LANGUAGE)).select("row.*"))

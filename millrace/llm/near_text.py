@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.components import component_labels
-from millrace.llm.tables import only_ids, stored
+from millrace.llm.tables import only_ids, small_side, stored
 from millrace.llm.text_arrays import mix, shingles, text_bytes, text_slices, words_of
 
 BINS = 256
@@ -212,3 +212,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word runs."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), words=3, percent=85)
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` (``doc_id``, ``text``, any others), one of each group of near duplicates.
+
+    The document with the smallest id stays.  Of rows that share an id only one stays; rows
+    without an id all stay.
+    """
+    found = near_duplicates(docs, words, percent)
+    dropped = stored(found.where(~F.col("kept")).select("doc_id").distinct(), "near_text_dropped")
+    rest = docs.join(small_side(dropped), "doc_id", "left_anti")
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select("doc_id"), "near_text_repeated_ids")
+    once = rest.join(small_side(repeated), "doc_id", "left_anti")
+    first = (rest.select(F.struct("*").alias("row"), "doc_id").join(small_side(repeated), "doc_id")
+             .groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row")).select("row.*"))
+    return once.select(docs.columns).unionByName(first)

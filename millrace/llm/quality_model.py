@@ -72,9 +72,14 @@ def _quadrants(gradient: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndar
 
 
 class AdditiveModel:
-    """Look-up tables for single statistics and pairs, learned from ``x`` and labels ``y``."""
+    """Look-up tables for single statistics and pairs, learned from ``x`` and labels ``y``.
+
+    Without any rows every text gets a probability of one half.
+    """
 
     def __init__(self, x: np.ndarray, y: np.ndarray):
+        if not len(y):
+            x, y = np.zeros((2, x.shape[1])), np.array([0.0, 1.0])
         levels = np.linspace(0, 1, BINS + 1)[1:-1]
         self.edges = [np.unique(np.quantile(c, levels)) for c in x.T]
         self.coarse = [np.unique(np.quantile(c, np.linspace(0, 1, PAIR_BINS + 1)[1:-1])) for c in x.T]
