@@ -55,7 +55,8 @@ def ip_prefix24(ip: Column | str = "ip") -> Column:
 
 
 def os_name(os: Column | str = "os") -> Column:
-    return ascii_lower(_col(os))
+    """Operating system in lower case."""
+    return F.lower(_col(os))
 
 
 def load_date(data_date: Column | str = "data_date") -> Column:
@@ -65,5 +66,5 @@ def load_date(data_date: Column | str = "data_date") -> Column:
 
 def norm_city(city: Column | str = "city") -> Column:
     """City trimmed and lower-cased; empty becomes null."""
-    c = ascii_lower(F.trim(_col(city)))
+    c = F.lower(F.trim(_col(city)))
     return F.when(c != "", c)

@@ -47,7 +47,11 @@ def split_fields(col: Column | str, sep: str) -> Column:
     """``String.split(sep)``: split on a literal, dropping trailing empty fields."""
     c = _col(col)
     q = _quote(sep)
-    stripped = F.regexp_replace(c, f"(?:{q})+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(c, F.lit(sep))
+    else:
+        # a pattern tied to the start takes linear time, one tied to the end does not
+        stripped = F.reverse(F.regexp_replace(F.reverse(c), f"\\A(?:{_quote(sep[::-1])})+", ""))
     empty = F.array().cast(ArrayType(StringType()))
     return (
         F.when(c.isNull(), F.lit(None).cast(ArrayType(StringType())))
@@ -76,12 +80,6 @@ def slice_text(col: Column | str, start: int, end: int) -> Column:
     return F.substring(_col(col), start + 1, end - start)
 
 
-def is_int_text(col: Column | str) -> Column:
-    """True when the text is an optional sign and ASCII digits within 32-bit range."""
-    c = _col(col)
-    return c.rlike(INT_PATTERN) & c.try_cast("int").isNotNull()
-
-
 def parse_int(col: Column | str, trim: bool = False) -> Column:
     """Text to int: optional sign and ASCII digits within the 32-bit range, else null."""
     c = _col(col)

@@ -54,10 +54,6 @@ def target_files(total_bytes: int, target_bytes: int = DEFAULT_TARGET_BYTES) ->
     return max(1, math.ceil(total_bytes / target_bytes))
 
 
-def _glob_escape(text: str) -> str:
-    return "".join(f"[{c}]" if c in "*?[]{}\\" else c for c in text)
-
-
 def compact_files(spark: SparkSession, df: DataFrame, files: Sequence[session.FileInfo], inputs: Sequence[str],
                   dst: str, n_files: int | None = None, target_bytes: int = DEFAULT_TARGET_BYTES,
                   partition_by: Sequence[str] = ()) -> CompactionReport:
@@ -70,6 +66,8 @@ def compact_files(spark: SparkSession, df: DataFrame, files: Sequence[session.Fi
     laid.write.mode("error").partitionBy(*partition_by).parquet(dst)
     out = session.data_files(spark, dst)
     rows_after = spark.read.parquet(dst).count()
+    if rows_after != rows_before:
+        raise RuntimeError(f"row count mismatch in {dst}: {rows_before} in, {rows_after} out")
     return CompactionReport(None, len(files), bytes_before, rows_before, len(out), sum(f.size for f in out), rows_after)
 
 
@@ -100,7 +98,7 @@ def compact_partition(spark: SparkSession, table_root: str, data_date: int, dst:
     files = select_files(spark, part, prefix)
     if not files:
         raise ValueError(f"no files with prefix {prefix!r} in {part}")
-    df = (spark.read.option("basePath", root).option("pathGlobFilter", _glob_escape(prefix) + "*")
+    df = (spark.read.option("basePath", root).option("pathGlobFilter", session.glob_escape(prefix) + "*")
           .parquet(part))
     r = compact_files(spark, df, files, [part], dst, 1 if one_file else None, target_bytes, ["data_date"])
     return CompactionReport(data_date, *r.as_row()[1:])
@@ -135,10 +133,16 @@ def compact_all_partitions(spark: SparkSession, table_root: str, dst_root: str,
         staging = f"{dst_root}/_staging/run_{session.run_stamp()}"
         counts_n = {d: target_files(b, target_bytes) for d, (_, b) in pending.items()}
         df = spark.read.parquet(table_root).where(F.col("data_date").isin(list(pending)))
-        n_col = F.create_map(*[x for d, n in counts_n.items() for x in (F.lit(d), F.lit(n))])[F.col("data_date")]
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != "data_date"]), n_col)
-        total_files = sum(counts_n.values())
-        laid = df.repartition(total_files, "data_date", bucket) if total_files > 1 else df.coalesce(1)
+        # every output file has a number of its own; a date's rows are dealt over its numbers by
+        # where they lie in the input, so copies of a row do not meet in one file
+        first, total_files = {}, 0
+        for date, n in sorted(counts_n.items()):
+            first[date], total_files = total_files, total_files + n
+        numbers = F.create_map(*[x for d, n in counts_n.items() for x in (
+            F.lit(d), F.struct(F.lit(first[d]).alias("first"), F.lit(n).alias("n")))])[F.col("data_date")]
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        number = (numbers["first"] + F.pmod(place, numbers["n"])).cast("int")
+        laid = df.withColumn("_file", number).repartitionById(total_files, F.col("_file")).drop("_file")
         laid.write.partitionBy("data_date").parquet(staging)
         before = dict(df.groupBy("data_date").count().collect())
         after = dict(spark.read.parquet(staging).groupBy("data_date").count().collect())

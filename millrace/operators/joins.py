@@ -8,9 +8,7 @@ every executor's memory.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 2_000_000
@@ -36,10 +34,11 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                     max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows and about ``max_bytes``, else ``df``.
 
-    The check reads at most ``max_rows + 1`` rows, so asking about a large table stays cheap;
-    a side that fails it is joined by the planner's shuffle join instead.
+    Every task counts its own rows and bytes, so the check moves two numbers per task.  It
+    computes ``df`` once; pass a checkpointed or stored table if that is expensive.  A side
+    that fails the check is joined by the planner's shuffle join instead.
     """
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    probe = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
     n, b = probe["n"], probe["b"] or 0
     return F.broadcast(df) if n <= max_rows and b <= max_bytes else df
 
@@ -61,9 +60,3 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     """Many-to-many equi-join; the right side is broadcast when it is proven small."""
     r = maybe_broadcast(right, max_broadcast_rows)
     return left.join(r, left[left_key] == r[right_key], how)
-
-
-def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column, how: str = "inner",
-              max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    r = maybe_broadcast(right, max_broadcast_rows)
-    return left.join(r, on, how)

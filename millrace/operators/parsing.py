@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.text import (
-    INT_PATTERN,
     field_at,
     parse_int,
     slice_text,
@@ -35,10 +34,6 @@ def explode_tokens(df: DataFrame, col: str, sep: str, drop_empty: bool = False,
     return out.where(F.col(name) != "") if drop_empty else out
 
 
-def explode_words(df: DataFrame, col: str = "line", name: str = "word", keep: Sequence[str] = ()) -> DataFrame:
-    """One row per whitespace-separated word of ``col``."""
-    return df.select(*keep, F.explode(whitespace_tokens(col)).alias(name))
-
 
 def parse_pairs(df: DataFrame, col: str = "line", names: tuple[str, str] = ("key", "value"),
                 exact: bool = True, keep: Sequence[str] = ()) -> DataFrame:
@@ -132,16 +127,6 @@ def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[c for c in df.columns if c not in schema.fieldNames()], *cols).withColumn("_violation", violation)
 
 
-def raise_on_violation(df: DataFrame, schema: StructType) -> DataFrame:
-    """Fail the job when a non-null field is null (use after ``enforce_schema``)."""
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if not f.nullable:
-            c = F.when(c.isNull(), F.raise_error(F.lit(f"null value in non-null field {f.name}"))).otherwise(c)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
-
 
 def explode_keyed_list(df: DataFrame, col: str = "line", key_sep: str = "|", item_sep: str = ",",
                        keep: Sequence[str] = ()) -> DataFrame:
@@ -175,7 +160,3 @@ def doc_text_lines(df: DataFrame, keep: Sequence[str] = ("path", "offset", "line
     ok = F.size(parts) >= 2
     return df.select(*keep, F.when(ok, field_at(parts, 0)).alias("doc"),
                      F.when(ok, field_at(parts, 1)).alias("text"), ok.alias("_ok"))
-
-
-def is_int_literal(col: Column | str) -> Column:
-    return _col(col).rlike(INT_PATTERN)

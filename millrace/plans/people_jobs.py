@@ -30,7 +30,12 @@ def parse_people(df: DataFrame) -> DataFrame:
     """
     nonblank = df.where(~F.col("line").rlike("\\A[ \\t\\r\\n]*\\z"))
     parsed = nonblank.withColumn("_v", F.try_parse_json(F.col("line")))
-    is_obj = F.col("_v").isNotNull() & F.col("line").rlike("\\A[ \\t\\r\\n]*[{]")
+    # the parser stops after the first value: only a whole object is valid as a member and as
+    # the one entry of a list
+    whole = (F.try_parse_json(F.concat(F.lit('{"v":'), "line", F.lit("}"))).isNotNull()
+             & (F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1))
+    is_obj = (F.col("_v").isNotNull() & F.col("line").rlike("\\A[ \\t\\r\\n]*[{]")
+              & F.coalesce(whole, F.lit(False)))
     name_v = F.variant_get(F.col("_v"), "$.name", "variant")
     age_v = F.variant_get(F.col("_v"), "$.age", "variant")
     name_t = _json_type(name_v)

@@ -188,6 +188,17 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def file_path(spark: SparkSession, url: str) -> str:
+    """The path behind a file URL as ``DataFrame.inputFiles`` lists it, with ``%20`` and such decoded."""
+    jvm = _jvm(spark)
+    return str(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(url)).toString())
+
+
+def glob_escape(text: str) -> str:
+    """``text`` as a glob pattern that matches only itself."""
+    return "".join("\\" + c if c in "*?[]{}\\" else c for c in text)
+
+
 def overlaps(spark: SparkSession, a: str, b: str) -> bool:
     """True when one path lies inside the other (or they are equal)."""
     qa = qualify(spark, a).rstrip("/") + "/"

@@ -18,10 +18,7 @@ from millrace.functions.text import format_fields
 
 
 def _input_roots(df: DataFrame) -> list[str]:
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
+    return [session.file_path(df.sparkSession, f) for f in df.inputFiles()]
 
 
 def _guard(df: DataFrame, path: str, mode: str) -> None:

@@ -36,11 +36,6 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(_paths(paths)).withColumnRenamed("value", "line")
 
 
-def read_lines_with_origin(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Lines with the file they came from: ``[path, line]``."""
-    return read_lines(spark, paths).select(F.input_file_name().alias("path"), "line")
-
-
 def delimited(df: DataFrame, names: Sequence[str], sep: str = ",", col: str = "line",
               keep: Sequence[str] = ()) -> DataFrame:
     """Split a text column into positional string columns (missing fields are null)."""
@@ -58,7 +53,7 @@ def read_records(spark: SparkSession, paths: str | Sequence[str], schema: Struct
                  sep: str = ",", on_bad: str = "fail") -> DataFrame:
     """Typed records from delimited text; integer fields are trimmed and checked.
 
-    ``on_bad`` is ``"fail"`` (raise on the first bad field), ``"drop"`` or ``"null"``.
+    A line is bad when a field that is no text is missing or not of its type.  ``on_bad`` is ``"fail"`` (raise on the first bad field), ``"drop"`` or ``"null"``.
     """
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
@@ -71,12 +66,12 @@ def read_records(spark: SparkSession, paths: str | Sequence[str], schema: Struct
         if t in ("int", "bigint", "smallint", "tinyint"):
             val = parse_int(raw, trim=True) if t == "int" else F.when(
                 F.trim(raw).rlike("\\A[+-]?[0-9]+\\z"), F.trim(raw).try_cast(t))
-            bad = bad | (raw.isNotNull() & val.isNull())
+            bad = bad | val.isNull()
         elif t == "string":
             val = raw
         else:
             val = F.trim(raw).try_cast(t)
-            bad = bad | (raw.isNotNull() & val.isNull())
+            bad = bad | val.isNull()
         cols.append(val.alias(field.name))
     out = df.select(*cols, bad.alias("_bad"), "line")
     if on_bad == "fail":

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace import session
 from millrace.functions.text import split_keep_empty
 
 # Hive text tables write and read SQL NULL as this two-character marker.
@@ -52,11 +53,12 @@ def load_text_files(spark: SparkSession, paths: str | Sequence[str], table: str,
     files that arrive during the load are kept for the next one.
     """
     src = spark.read.option("lineSep", "\n").text(list(paths) if not isinstance(paths, str) else paths)
-    files = tuple(sorted(src.inputFiles()))
+    files = tuple(sorted(session.file_path(spark, f) for f in src.inputFiles()))
     columns = spark.table(table).columns
     if files:
         # read exactly the resolved files, so the removal list matches what was loaded
-        rows = text_rows(spark.read.option("lineSep", "\n").text(list(files)).withColumnRenamed("value", "line"),
+        exactly = [session.glob_escape(f) for f in files]
+        rows = text_rows(spark.read.option("lineSep", "\n").text(exactly).withColumnRenamed("value", "line"),
                          columns, sep)
         rows.write.insertInto(table)
     return LoadResult(table, files)
@@ -91,21 +93,18 @@ def read_jdbc(spark: SparkSession, url: str, table: str | None = None, query: st
     if (table is None) == (query is None):
         raise ValueError("give exactly one of table or query")
     source = table if table is not None else f"({query}) q"
-    reader = spark.read.format("jdbc").option("url", url)
-    for k, v in options.items():
-        reader = reader.option(k, v)
+
+    def read(**more: str) -> DataFrame:
+        # a reader keeps its options, and Spark refuses query and dbtable together
+        return spark.read.format("jdbc").options(url=url, **options, **more).load()
+
     if partition_column is None:
-        return reader.option("dbtable" if table else "query", table or query).load()
+        return read(dbtable=source)
     if lower_bound is None or upper_bound is None:
-        bounds = (reader.option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {source}")
-                  .load().first())
+        bounds = read(query=f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {source}").first()
         lower_bound = bounds[0] if lower_bound is None else lower_bound
         upper_bound = bounds[1] if upper_bound is None else upper_bound
         if lower_bound is None:
             lower_bound, upper_bound = 0, 0
-    return (reader.option("dbtable", source)
-            .option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions))
-            .load())
+    return read(dbtable=source, partitionColumn=partition_column, lowerBound=str(lower_bound),
+                upperBound=str(upper_bound), numPartitions=str(num_partitions))
