@@ -5,35 +5,32 @@ of all its reports.  It is built by one grouped aggregation whose sets are combi
 each task before the shuffle, so a device with a third of all reports sends one small set
 per task, bounded by the app and tag vocabularies rather than by its row count.
 
-* ``train_tag_models`` fits one Bernoulli naive Bayes model per tag (tag held or not)
-  on binary app vectors.  Each fit is one distributed counting pass; the fits are
-  submitted from a few threads so their jobs share the cluster.
-* ``score_tags`` applies every tag model to every profile in one projection and returns
-  one row per (device, tag) with the probability that the device carries the tag.
-* ``segment_devices`` clusters profiles with k-means under cosine distance on the
-  concatenation of the L2-normalised tag and app vectors.
-
-Model state lives on the driver as Spark ML keeps it: the app vocabulary (one entry per
-distinct app seen on at least ``min_devices`` training devices) and two weights per app
-and tag.  It grows with the vocabularies, never with the number of rows.
+* ``tag_evidence`` counts devices by app and tag and turns the counts into a naive Bayes
+  model; ``predict_tags`` joins it to the apps of every profile and sums it up.  Neither the
+  number of Spark jobs nor the driver's memory depends on the vocabularies.
+* ``segment_devices`` clusters profiles with k-means under cosine distance on tag and app
+  vectors, hashed to a fixed width and scaled to unit length.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, Normalizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace import session
+from millrace.operators.joins import maybe_broadcast
+
 HELD_OUT_PERCENT = 20
-# Spark ML attribute metadata of a 0/1 label column.
-BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# An app never seen with a tag still counts as if this share of its devices held the tag.
+LEAST_SHARE = 0.05
+# An app on this many devices is trusted half.
+HALF_TRUST = 2.0
+HASHED_WIDTH = 1 << 14
 
 
 def device_profiles(rows: DataFrame, key: str = "device_key", apps: str = "app_list",
@@ -58,82 +55,83 @@ def held_out(key: str = "device_key", percent: int = HELD_OUT_PERCENT) -> F.Colu
     return F.pmod(F.xxhash64(F.col(key)), F.lit(100)) < percent
 
 
-@dataclass
-class TagModels:
-    vocabulary: CountVectorizerModel | None  # None when there was nothing to train on
-    models: dict[str, NaiveBayesModel]
-
+def tag_evidence(profiles: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Learn from profiles how much each app speaks for each tag: ``(apps, pairs, tags)``.
 
-def train_tag_models(profiles: DataFrame, min_devices: int = 2, smoothing: float = 1.0,
-                     threads: int = 8) -> TagModels:
-    """One Bernoulli naive Bayes model per tag held by a training device.
+    A shrunk naive Bayes model from counts of devices, made by one aggregation per table:
 
-    ``profiles`` are the training profiles (``apps``, ``tags``).  Apps held by fewer than
-    ``min_devices`` training devices carry no evidence that generalises and are left out
-    of the vocabulary.
+    * ``tags``: ``prior``, the log-odds of holding the tag, and ``absent``, what an app counts
+      for the tag whose holders never have it;
+    * ``apps``: ``trust``, from 0 to 1 with the number of devices that have the app, so an app
+      seen on a single device says little and one never seen says nothing;
+    * ``pairs``: ``weight``, what a shared app and tag add to ``absent`` times ``trust``.
     """
-    usable_apps = (profiles.select(F.explode("apps").alias("app")).groupBy("app").count()
-                   .where(F.col("count") >= min_devices))
-    if usable_apps.isEmpty():
-        return TagModels(None, {})
-    vocab = CountVectorizer(inputCol="apps", outputCol="features", binary=True,
-                            minDF=float(min_devices), vocabSize=1 << 30).fit(profiles)
-    train = vocab.transform(profiles).select("features", "tags").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        names = [r["tag"] for r in train.select(F.explode("tags").alias("tag")).distinct().collect()]
-
-        def fit(tag: str) -> tuple[str, NaiveBayesModel]:
-            # declared two-valued, so the fit needs no extra pass to find the number of classes
-            labelled = train.select("features", F.array_contains("tags", tag).cast("double")
-                                    .alias("label", metadata=BINARY_LABEL))
-            nb = NaiveBayes(modelType="bernoulli", smoothing=smoothing, featuresCol="features", labelCol="label")
-            return tag, nb.fit(labelled)
-
-        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(names)))) as pool:
-            models = dict(pool.map(fit, sorted(names)))
-    finally:
-        train.unpersist()
-    return TagModels(vocab, models)
-
-
-def score_tags(tag_models: TagModels, profiles: DataFrame, key: str = "device_key",
-               keep: tuple[str, ...] = ()) -> DataFrame:
-    """``[key, tag, probability, predicted, actual, *keep]`` for every profile and modelled tag.
-
-    ``keep`` names profile columns carried into every output row of the device.
+    apps = profiles.select("apps", "tags", F.explode("apps").alias("app"))
+    holders = session.checkpointed(apps.groupBy("app").agg(F.count(F.lit(1)).alias("n")))
+    pairs = session.checkpointed(apps.select("app", F.explode("tags").alias("tag"))
+                                 .groupBy("app", "tag").agg(F.count(F.lit(1)).alias("c")))
+    n_devices = float(profiles.count())
+    installs = float(holders.agg(F.sum("n")).first()[0] or 0)
+    of_tag = pairs.groupBy("tag").agg(F.sum("c").alias("m"))
+    floor = F.lit(LEAST_SHARE * installs)
+    tags = (profiles.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("d"))
+            .join(of_tag, "tag", "left").fillna(0, subset=["m"])
+            .select("tag", F.log((F.col("d") + 1) / (n_devices - F.col("d") + 1)).alias("prior"),
+                    F.coalesce(F.log(floor / (F.col("m") + floor))
+                               - F.log((installs + floor) / (installs - F.col("m") + floor)), F.lit(0.0))
+                    .alias("absent")))
+    trust = F.col("n") / (F.col("n") + HALF_TRUST)
+    share = F.col("c") / F.col("n")
+    gain = (F.log((share + LEAST_SHARE) / LEAST_SHARE)
+            - F.log((1 - share + LEAST_SHARE) / (1 + LEAST_SHARE)))
+    return (holders.select("app", trust.alias("trust")),
+            pairs.join(holders, "app").select("app", "tag", (trust * gain).alias("weight")),
+            session.checkpointed(tags))
+
+
+def predict_tags(evidence: tuple[DataFrame, DataFrame, DataFrame], profiles: DataFrame,
+                 key: str = "device_key") -> DataFrame:
+    """Add ``predicted`` to every profile: its tags of probability 0.5 or more, likeliest first.
+
+    Each entry holds ``tag`` and ``probability``.  A device without known apps gets only tags
+    that most devices hold.
     """
-    if tag_models.vocabulary is None or not tag_models.models:
-        schema = profiles.select(key, *keep).schema
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields[1:])
-        return profiles.sparkSession.createDataFrame(
-            [], f"`{key}` string, tag string, probability double, predicted boolean, actual boolean"
-            + (f", {fields}" if fields else ""))
-    df = tag_models.vocabulary.transform(profiles)
-    names = sorted(tag_models.models)
-    for i, tag in enumerate(names):
-        m = tag_models.models[tag].copy()
-        m.setFeaturesCol("features").setProbabilityCol(f"_p{i}").setRawPredictionCol("").setPredictionCol("")
-        df = m.transform(df)
-    per_tag = F.array(*[F.struct(F.lit(t).alias("tag"), vector_to_array(F.col(f"_p{i}"))[1].alias("probability"))
-                        for i, t in enumerate(names)])
-    out = df.select(key, "tags", *keep, F.explode(per_tag).alias("s"))
-    return out.select(key, "s.tag", "s.probability",
-                      (F.col("s.probability") >= 0.5).alias("predicted"),
-                      F.array_contains("tags", F.col("s.tag")).alias("actual"), *keep)
-
-
-def tag_model_quality(scored: DataFrame) -> DataFrame:
-    """Per tag over the given scored rows: accuracy, precision, recall and the majority-class accuracy.
-
-    Precision is null for a tag never predicted, recall for a tag never held.
+    apps, pairs, tags = evidence
+    installed = profiles.select(key, F.explode("apps").alias("app"))
+    trust = installed.join(apps, "app").groupBy(key).agg(F.sum("trust").alias("trust"))
+    shared = installed.join(pairs, "app").groupBy(key, "tag").agg(F.sum("weight").alias("weight"))
+    # tags of most devices can be likely without any evidence; there are at most twice as many
+    # of them as a device has tags on average
+    common = [r["tag"] for r in tags.where("prior >= 0").select("tag").collect()]
+    by_prior = profiles.select(key, F.explode(F.lit(common).cast("array<string>")).alias("tag"), F.lit(0.0).alias("weight"))
+    odds = F.col("prior") + F.coalesce("trust", F.lit(0.0)) * F.col("absent") + F.col("weight")
+    likely = (shared.unionByName(by_prior).groupBy(key, "tag").agg(F.sum("weight").alias("weight"))
+              .join(maybe_broadcast(tags), "tag").join(trust, key, "left")
+              .select(key, "tag", (1 / (1 + F.exp(-odds))).alias("probability")).where("probability >= 0.5"))
+    listed = likely.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("probability")).alias("order"), "tag", "probability"))).alias("found"))
+    none = F.array().cast("array<struct<tag:string,probability:double>>")
+    found = F.transform("found", lambda f: F.struct(f["tag"].alias("tag"), f["probability"].alias("probability")))
+    return (profiles.join(listed, key, "left").withColumn("predicted", F.coalesce(found, none)).drop("found"))
+
+
+def tag_model_quality(scored: DataFrame, key: str = "device_key") -> DataFrame:
+    """Per tag over the given profiles: accuracy, precision, recall and the majority-class accuracy.
+
+    ``scored`` has ``tags`` and ``predicted``.  Precision is null for a tag never predicted,
+    recall for a tag never held.
     """
-    p, a = F.col("predicted"), F.col("actual")
-    return scored.groupBy("tag").agg(
-        F.count(F.lit(1)).alias("devices"),
-        F.avg((p == a).cast("double")).alias("accuracy"),
-        F.try_divide(F.count_if(p & a), F.count_if(p)).alias("precision"),
-        F.try_divide(F.count_if(p & a), F.count_if(a)).alias("recall"),
-        F.greatest(F.avg(a.cast("double")), 1 - F.avg(a.cast("double"))).alias("baseline_accuracy"))
+    n = scored.count()
+    held = scored.select(key, F.explode("tags").alias("tag"), F.lit(True).alias("a"), F.lit(False).alias("p"))
+    said = scored.select(key, F.explode("predicted.tag").alias("tag"), F.lit(False).alias("a"), F.lit(True).alias("p"))
+    both = held.unionByName(said).groupBy(key, "tag").agg(F.max("a").alias("a"), F.max("p").alias("p"))
+    share = F.count_if("a") / F.lit(float(n))
+    return both.groupBy("tag").agg(
+        F.lit(n).alias("devices"),
+        (1 - F.count_if(F.col("a") != F.col("p")) / F.lit(float(n))).alias("accuracy"),
+        F.try_divide(F.count_if(F.col("a") & F.col("p")), F.count_if("p")).alias("precision"),
+        F.try_divide(F.count_if(F.col("a") & F.col("p")), F.count_if("a")).alias("recall"),
+        F.greatest(share, 1 - share).alias("baseline_accuracy"))
 
 
 def segment_devices(profiles: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 20,
@@ -155,9 +153,9 @@ def segment_devices(profiles: DataFrame, k: int = 8, seed: int = 7, max_iter: in
         usable.unpersist()
         return empty.select(*out_cols)
     try:
-        tag_vec = CountVectorizer(inputCol="tags", outputCol="_tv", binary=True, vocabSize=1 << 30).fit(usable)
-        app_vec = CountVectorizer(inputCol="apps", outputCol="_av", binary=True, vocabSize=1 << 30).fit(usable)
-        feats = app_vec.transform(tag_vec.transform(usable))
+        feats = usable
+        for names, vector in (("tags", "_tv"), ("apps", "_av")):
+            feats = HashingTF(inputCol=names, outputCol=vector, binary=True, numFeatures=HASHED_WIDTH).transform(feats)
         feats = Normalizer(inputCol="_tv", outputCol="_tn", p=2.0).transform(feats)
         feats = Normalizer(inputCol="_av", outputCol="_an", p=2.0).transform(feats)
         feats = VectorAssembler(inputCols=["_tn", "_an"], outputCol="features").transform(feats)

@@ -15,9 +15,9 @@ from millrace.operators.audience import lookalike_scores
 from millrace.operators.learning import (
     device_profiles,
     held_out,
-    score_tags,
+    predict_tags,
     segment_devices,
-    train_tag_models,
+    tag_evidence,
 )
 from millrace.plans.device_jobs import device_apps, device_rows, keyed
 from millrace.plans.sql_text import device_key as key_sql
@@ -66,17 +66,16 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return session.checkpointed(device_profiles(keyed(device_rows(spark, data_dir))))
 
 
-def tag_from_apps_model(spark: SparkSession, data_dir: str, min_devices: int = 2) -> DataFrame:
-    """Per-tag naive Bayes models from installed apps, trained on most devices, scoring all.
+def tag_from_apps_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the interest tags of every device from its installed apps.
 
-    A fixed hash slice of device keys (``held_out``) is kept out of training so that the
-    rows flagged ``held_out`` measure accuracy on unseen devices.  Returns
-    ``[device_key, tag, probability, predicted, actual, held_out]`` with one row per
-    device and modelled tag.
+    The model learns from all devices but a fixed hash slice of keys, flagged ``held_out``,
+    on which ``tag_model_quality`` can measure it.  Returns one row per device:
+    ``[device_key, tags, predicted, held_out]``, with the tags it reports and those predicted.
     """
     profiles = profile_table(spark, data_dir).withColumn("held_out", held_out())
-    models = train_tag_models(profiles.where(~F.col("held_out")), min_devices=min_devices)
-    return score_tags(models, profiles, keep=("held_out",))
+    evidence = tag_evidence(profiles.where(~F.col("held_out")))
+    return predict_tags(evidence, profiles).select("device_key", "tags", "predicted", "held_out")
 
 
 def device_segments_by_tags(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:

@@ -141,7 +141,7 @@ def test_tag_model_beats_majority_on_held_out_devices(spark, scratch):
     reports = _signal_reports()
     write_devices(spark, scratch, reports)
     scored = audience_jobs.tag_from_apps_model(spark, scratch)
-    assert scored.count() == len({r[0] for r in reports}) * 3
+    assert scored.count() == len({r[0] for r in reports})
     quality = {r.tag: r for r in tag_model_quality(scored.where("held_out")).collect()}
     for tag in ("games", "travel"):
         assert quality[tag].devices >= 40
@@ -190,10 +190,26 @@ def test_tables_without_usable_devices(spark, scratch):
     assert audience_jobs.device_segments_by_tags(spark, scratch).count() == 0
 
 
-def test_tag_model_with_only_rare_apps(spark, scratch):
-    # every app is on one device only, so no app can carry evidence to another device
-    write_devices(spark, scratch, [(_uuid(n), [f"solo.{n}"], ["x"], 20260901) for n in range(20)])
-    assert audience_jobs.tag_from_apps_model(spark, scratch).count() == 0
+def test_every_device_is_scored_when_all_apps_are_rare(spark, scratch):
+    # every app is on one device only, so only how common a tag is can speak for it
+    reports = [(_uuid(n), [f"solo.{n}"], ["x"] if n % 4 else ["y"], 20260901) for n in range(40)]
+    write_devices(spark, scratch, reports + [(_uuid(99), None, None, 20260901)])
+    rows = {r.device_key: r for r in audience_jobs.tag_from_apps_model(spark, scratch).collect()}
+    assert len(rows) == 41
+    assert [t.tag for t in rows[_uuid(99)].predicted] == ["x"]
+    assert all([t.tag for t in r.predicted] == ["x"] for r in rows.values() if r.held_out)
+
+
+def test_number_of_jobs_does_not_follow_the_number_of_tags(spark, scratch):
+    def jobs(n_tags, folder):
+        write_devices(spark, folder, [(_uuid(n), [f"a{n % 9}"], [f"t{n % n_tags}"], 20260901) for n in range(200)])
+        group = f"tags {n_tags}"
+        spark.sparkContext.setJobGroup(group, group)
+        audience_jobs.tag_from_apps_model(spark, folder).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert abs(jobs(3, f"{scratch}/few") - jobs(90, f"{scratch}/many")) <= 3
 
 
 def test_lookalikes_from_a_seed_list(spark, scratch):
