@@ -55,7 +55,7 @@ def doc_term_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_docs(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Pairs of documents whose word-shingle sets are estimated at least ``threshold`` alike."""
+    """Pairs of documents whose sets of three-word runs are at least ``threshold`` alike."""
     return near_duplicates(documents(spark, data_dir), "doc", "text", threshold)
 
 

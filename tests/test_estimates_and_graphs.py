@@ -1,9 +1,13 @@
 """Queries without one exact answer, checked against brute force on the sf0.01 tables."""
 
 import collections
+import itertools
+import random
 import re
 
 import pyarrow.parquet as pq
+import pytest
+from line_tables import write_lines_table
 
 from millrace.plans import device_jobs, doc_jobs, kin_jobs, reading_jobs, score_jobs, text_jobs
 
@@ -119,17 +123,34 @@ def test_near_duplicates_match_exact_jaccard(spark, sf001):
                 s.update([" ".join(w)] if len(w) < 3 else (" ".join(w[i:i + 3]) for i in range(len(w) - 2)))
         if s:
             shingles[d] = s
-    got = {(r.doc_a, r.doc_b) for r in doc_jobs.near_duplicate_docs(spark, sf001).collect()}
-    for a, b in got:
-        jac = len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b])
-        assert jac >= 0.5  # an estimate above 0.8 from 32 hashes is far from a low true value
-    # identical shingle sets always collide in every band
-    same = collections.defaultdict(list)
+    got = {(r.doc_a, r.doc_b): r.similarity for r in doc_jobs.near_duplicate_docs(spark, sf001).collect()}
+    classes = collections.defaultdict(list)
     for d, s in shingles.items():
-        same[frozenset(s)].append(d)
-    for group in same.values():
-        for d in sorted(group)[1:]:
-            assert any(d in pair for pair in got)
+        classes[frozenset(s)].append(d)
+    first = {min(ds): s for s, ds in classes.items()}
+    want = {(min(ds), d): 1.0 for ds in classes.values() for d in ds if d != min(ds)}
+    for a, b in itertools.combinations(sorted(first), 2):
+        both = len(first[a] & first[b])
+        if both and both / len(first[a] | first[b]) >= 0.8:
+            want[a, b] = both / len(first[a] | first[b])
+    assert got == pytest.approx(want)
+
+
+def test_near_duplicates_around_the_limit(spark, scratch):
+    # made-up documents: variants of a few texts, many of them just above or below the limit
+    rng = random.Random(2)
+    texts = [[f"w{rng.randrange(900)}" for _ in range(rng.choice([6, 12, 37, 60]))] for _ in range(12)]
+    docs = [[w if rng.random() > 0.04 else f"x{rng.random()}" for w in t] for t in texts for _ in range(25)]
+    write_lines_table(spark, scratch, "doc_lines", [f"d{i:03d}\t{' '.join(t)}" for i, t in enumerate(docs)])
+    sets = {f"d{i:03d}": frozenset(tuple(t[j:j + 3]) for j in range(len(t) - 2)) for i, t in enumerate(docs)}
+    rows = doc_jobs.near_duplicate_docs(spark, scratch).collect()
+    assert len({(r.doc_a, r.doc_b) for r in rows}) == len(rows)
+    group = {d: min(e for e, s in sets.items() if s == sets[d]) for d in sets}
+    linked = {tuple(sorted((group[a], group[b]))) for a, b in itertools.combinations(sets, 2)
+              if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8}
+    found = {(group[r.doc_a], group[r.doc_b]) for r in rows}
+    assert found | {(g, g) for g in group.values()} == linked | {(g, g) for g in group.values()}
+    assert all(len(sets[r.doc_a] & sets[r.doc_b]) / len(sets[r.doc_a] | sets[r.doc_b]) >= 0.8 for r in rows)
 
 
 def test_device_row_validation_counts(spark, sf001):
