@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import session
+from millrace.sinks.files import numbered_slices, place_in_input
 
 DEFAULT_TARGET_BYTES = 200 * 1024 * 1024
 
@@ -133,16 +134,7 @@ def compact_all_partitions(spark: SparkSession, table_root: str, dst_root: str,
         staging = f"{dst_root}/_staging/run_{session.run_stamp()}"
         counts_n = {d: target_files(b, target_bytes) for d, (_, b) in pending.items()}
         df = spark.read.parquet(table_root).where(F.col("data_date").isin(list(pending)))
-        # every output file has a number of its own; a date's rows are dealt over its numbers by
-        # where they lie in the input, so copies of a row do not meet in one file
-        first, total_files = {}, 0
-        for date, n in sorted(counts_n.items()):
-            first[date], total_files = total_files, total_files + n
-        numbers = F.create_map(*[x for d, n in counts_n.items() for x in (
-            F.lit(d), F.struct(F.lit(first[d]).alias("first"), F.lit(n).alias("n")))])[F.col("data_date")]
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        number = (numbers["first"] + F.pmod(place, numbers["n"])).cast("int")
-        laid = df.withColumn("_file", number).repartitionById(total_files, F.col("_file")).drop("_file")
+        laid = numbered_slices(df, "data_date", counts_n, place_in_input())
         laid.write.partitionBy("data_date").parquet(staging)
         before = dict(df.groupBy("data_date").count().collect())
         after = dict(spark.read.parquet(staging).groupBy("data_date").count().collect())

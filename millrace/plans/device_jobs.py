@@ -28,7 +28,7 @@ from millrace.plans.common import output_dir
 from millrace.plans.sql_text import device_key as key_sql
 from millrace.plans.sql_text import load_date as date_sql
 from millrace import session
-from millrace.sinks.files import partitioned_layout, salt_buckets, write_parquet
+from millrace.sinks.files import partitioned_layout, place_in_input, write_parquet
 from millrace.sinks.versioned import VersionedTable
 from millrace.sources.files import read_table
 
@@ -60,18 +60,21 @@ def problems() -> F.Column:
 
 
 def device_row_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Problems of every row; clean rows (late ones included) and the others go to two tables."""
-    rows = device_rows(spark, data_dir).withColumn("problems", problems())
+    """Problems of every row, written once: clean rows (late ones included) under ``kind=clean``,
+    the others under ``kind=quarantine``, both by load date."""
+    rows = device_rows(spark, data_dir)
     out = output_dir(spark, "device_row_validation", out_dir)
+    laid = partitioned_layout(rows, "data_date", _table_bytes(spark, data_dir), place_in_input())
     serious = F.size(F.filter("problems", lambda x: x != "late_row")) > 0
-    write_parquet(rows.where(~serious).drop("problems"), out + "/clean", partition_by=["data_date"])
-    write_parquet(rows.where(serious), out + "/quarantine", partition_by=["data_date"])
-    return rows.select("device_id", "data_date", "src_file", "last_seen", "problems")
+    checked = laid.withColumn("problems", problems()).withColumn(
+        "kind", F.when(serious, "quarantine").otherwise("clean"))
+    write_parquet(checked, out, partition_by=["kind", "data_date"])
+    return (spark.read.schema(checked.schema).parquet(out)
+            .select("device_id", "data_date", "src_file", "last_seen", "problems"))
 
 
-def _buckets_per_day(spark: SparkSession, data_dir: str, rows: DataFrame) -> int:
-    days = rows.select("data_date").distinct().count()
-    return salt_buckets(session.path_bytes(spark, f"{data_dir.rstrip('/')}/device_info.parquet"), days)
+def _table_bytes(spark: SparkSession, data_dir: str) -> int:
+    return session.path_bytes(spark, f"{data_dir.rstrip('/')}/device_info.parquet")
 
 
 def device_daily_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +85,7 @@ def device_daily_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     (data_date, row-hash slice), about one file per slice.
     """
     rows = device_rows(spark, data_dir)
-    deduped = partitioned_layout(rows.distinct(), "data_date", _buckets_per_day(spark, data_dir, rows))
+    deduped = partitioned_layout(rows.distinct(), "data_date", _table_bytes(spark, data_dir))
     out = output_dir(spark, "device_daily_dedup", out_dir)
     write_parquet(deduped, out, mode="overwrite", partition_by=["data_date"])
     return spark.read.parquet(out).select(*DEVICE_COLUMNS)
@@ -96,7 +99,7 @@ def daily_partition_load(spark: SparkSession, data_dir: str, target: str | None
     """
     rows = device_rows(spark, data_dir)
     out = target or output_dir(spark, "daily_partition_load", None)
-    laid = partitioned_layout(rows, "data_date", _buckets_per_day(spark, data_dir, rows))
+    laid = partitioned_layout(rows, "data_date", _table_bytes(spark, data_dir), place_in_input())
     write_parquet(laid, out, mode="overwrite", partition_by=["data_date"])
     return spark.read.parquet(out).select(*DEVICE_COLUMNS)
 

@@ -71,20 +71,40 @@ def write_parquet(df: DataFrame, path: str, mode: str = "error", partition_by: S
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
-def salt_buckets(total_bytes: int, n_partition_values: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Files per partition value so that each file is about ``target_bytes``."""
-    return max(1, -(-total_bytes // (max(1, n_partition_values) * target_bytes)))
+def numbered_slices(df: DataFrame, partition_col: str, slices: dict, place: Column) -> DataFrame:
+    """Deal the rows of each partition value over its own number of tasks, one file each.
 
+    ``slices`` gives that number for every value; ``place`` is a hash that spreads the rows and
+    is the same when a task is repeated.
+    """
+    first, total = {}, 0
+    for value, n in sorted(slices.items()):
+        first[value], total = total, total + n
+    if total <= 1:
+        return df.coalesce(1)
+    of_value = F.create_map(*[x for v, n in slices.items() for x in (
+        F.lit(v), F.struct(F.lit(first[v]).alias("first"), F.lit(n).alias("n")))])[F.col(partition_col)]
+    number = (of_value["first"] + F.pmod(place, of_value["n"])).cast("int")
+    return df.withColumn("_slice", number).repartitionById(total, F.col("_slice")).drop("_slice")
+
+
+def partitioned_layout(df: DataFrame, partition_col: str, total_bytes: int, place: Column | None = None,
+                       target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Lay rows out for a write partitioned by ``partition_col``, in files of about ``target_bytes``.
+
+    Every value gets slices by its own share of the rows, so a value with a third of them gets
+    a third of the files.  Rows are dealt by ``place``, by default a hash of the whole row; name
+    their place in the input where rows may repeat, or all copies meet in one slice.
+    """
+    rows = dict(df.groupBy(partition_col).count().collect())  # one row per partition value
+    all_rows = sum(rows.values())
+    slices = {v: max(1, -(-total_bytes * n // (all_rows * target_bytes))) for v, n in rows.items()}
+    return numbered_slices(df, partition_col, slices, F.xxhash64(*df.columns) if place is None else place)
 
-def partitioned_layout(df: DataFrame, partition_col: str, buckets: int) -> DataFrame:
-    """Rows grouped into ``buckets`` hash slices per partition value, one slice per task.
 
-    The slice is a hash of the whole row, so a retried task rebuilds exactly the same
-    slices, and a partitioned write produces about ``buckets`` files per value instead of
-    one small file per (task, value).
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-    return df.repartition(F.col(partition_col), salt)
+def place_in_input() -> Column:
+    """Hash of a row's file and position, for rows read from Parquet files."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
 
 def write_run(df: DataFrame, base: str, at: _dt.datetime | None = None, fmt: str = "parquet") -> str:

@@ -9,9 +9,8 @@ micro-batch into a table, with Spark's checkpoint recording progress:
 * ``device_profiles``: the profile aggregation (chosen report, earliest sighting, load
   dates) lives in the state store the same way; each micro-batch appends the changed
   devices' complete profiles to a keyed log.
-* ``term_index``: posting lists are a streaming aggregation too; each micro-batch
-  appends the changed terms' complete lists to a keyed log (bad lines go to a quarantine
-  stream with its own checkpoint).
+* ``term_index``: each micro-batch appends the postings of its own lines, and readers join a
+  term's lists from all batches (bad lines go to a quarantine stream with its own checkpoint).
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace import session
 from millrace.functions.text import whitespace_tokens
 from millrace.operators.indexing import term_postings
 from millrace.operators.parsing import doc_text_lines
@@ -108,29 +108,33 @@ def term_index(spark: SparkSession, source: str, table: str, checkpoint: str, qu
                max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the incremental term index; returns the index and quarantine ``StreamingQuery``s.
 
-    Bad lines of each micro-batch go to its own quarantine folder.  Postings (a term once
-    per line that holds it) are a streaming aggregation in the state store; each
-    micro-batch appends the changed terms' complete posting lists to a keyed log, so a
-    replayed batch rewrites the same rows and no posting is doubled or lost.
+    Bad lines of each micro-batch go to its own quarantine folder.  Postings (a term once per
+    line that holds it) are written by micro-batch, one sorted list per term, so a batch costs
+    what it adds and not what the index already holds.  A replayed batch rewrites its own
+    folder, so no posting is doubled or lost.
     """
     schema = spark.read.parquet(source).select("path", "offset", "line").schema
     lines = file_stream(spark, source, schema, max_files_per_trigger)
     parsed = doc_text_lines(lines)
     bad = parsed.where(~F.col("_ok")).select("path", "offset", "line")
-    postings = term_postings(parsed.where("_ok")).groupBy("term").agg(F.collect_list("doc").alias("docs"))
-    log = KeyedLog(spark, table, "term")
+    postings = term_postings(parsed.where("_ok"))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        log.write_batch(batch.select("term", F.array_join(F.sort_array("docs"), " ").alias("docs")), batch_id)
+        lists = batch.groupBy("term").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+        lists.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     def commit_bad(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
 
-    index_query = _run(postings.writeStream.outputMode("update").foreachBatch(commit), checkpoint + "/index",
+    index_query = _run(postings.writeStream.foreachBatch(commit), checkpoint + "/index",
                        available_now)
     bad_query = _run(bad.writeStream.foreachBatch(commit_bad), checkpoint + "/quarantine", available_now)
     return index_query, bad_query
 
 
 def read_term_index(spark: SparkSession, table: str) -> DataFrame:
-    return KeyedLog(spark, table, "term").current("term string, docs string")
+    """``[term, docs]``: every term's documents over all batches, sorted and joined by blanks."""
+    if not session.exists(spark, table):
+        return spark.createDataFrame([], "term string, docs string")
+    lists = spark.read.parquet(table)
+    return lists.groupBy("term").agg(F.array_join(F.sort_array(F.flatten(F.collect_list("docs"))), " ").alias("docs"))
