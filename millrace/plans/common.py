@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import session
@@ -16,13 +16,24 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or session.new_run_dir(spark, job)
 
 
-def quarantine(bad: DataFrame, path: str, reason: str | None = None) -> str:
-    """Write bad rows (``path, offset, line`` and a reason) as Parquet."""
-    cols = ["path", "offset", "line"]
-    if reason is not None:
-        bad = bad.withColumn("reason", F.lit(reason))
-    extra = [c for c in bad.columns if c not in cols]
-    return write_parquet(bad.select(*cols, *extra), path)
+def checked_rows(rows: DataFrame, good: Column, path: str, reason: str | Column) -> DataFrame:
+    """Write parsed rows once, apart by whether they are good, and return them as read back.
+
+    Bad rows lie in ``<path>/kind=quarantine`` with ``path``, ``offset``, ``line`` and
+    ``reason``; good ones in ``<path>/kind=good`` without the line and reason.  So the input is
+    read and parsed a single time, whatever a job does with either part.
+    """
+    good = F.coalesce(good, F.lit(False))
+    reason = F.lit(reason) if isinstance(reason, str) else reason
+    marked = rows.withColumns({"line": F.when(~good, F.col("line")), "reason": F.when(~good, reason),
+                               "kind": F.when(good, "good").otherwise("quarantine")})
+    write_parquet(marked, path, partition_by=["kind"])
+    return rows.sparkSession.read.schema(marked.schema).parquet(path)
+
+
+def good_rows(rows: DataFrame, good: Column, path: str, reason: str | Column) -> DataFrame:
+    """The good rows of ``checked_rows``."""
+    return checked_rows(rows, good, path, reason).where("kind = 'good'").drop("kind", "line", "reason")
 
 
 def read_tab_lines(spark: SparkSession, path: str, names: Sequence[str], types: Sequence[str]) -> DataFrame:

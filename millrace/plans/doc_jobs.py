@@ -9,7 +9,7 @@ from millrace.functions.text import format_fields, whitespace_tokens
 from millrace.operators.indexing import term_index
 from millrace.operators.parsing import doc_text_lines
 from millrace.operators.similarity import near_duplicates
-from millrace.plans.common import output_dir, quarantine
+from millrace.plans.common import good_rows, output_dir
 from millrace.plans.sql_text import java_split, words
 from millrace.sinks.files import write_lines
 from millrace.sources.files import read_line_table
@@ -21,11 +21,9 @@ def _doc_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_index_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Term to the docs of the lines holding it (once per line), written as ``term<TAB>docs``."""
-    lines = _doc_lines(spark, data_dir)
     out = output_dir(spark, "term_index_job", out_dir)
-    quarantine(lines.where(~F.col("_ok")).select("path", "offset", "line"), out + "/quarantine",
-               "fewer than two tab-separated fields")
-    index = term_index(lines.where("_ok"), "doc", "text", " ")
+    lines = good_rows(_doc_lines(spark, data_dir), F.col("_ok"), out + "/lines", "fewer than two tab-separated fields")
+    index = term_index(lines, "doc", "text", " ")
     write_lines(index, format_fields(["term", "docs"], "\t"), out + "/index")
     back = spark.read.option("lineSep", "\n").text(out + "/index")
     # a term never holds a tab (the text is one tab field), so the first tab splits

@@ -13,7 +13,7 @@ from millrace.operators.indexing import inverted_index
 from millrace.operators.itemsets import frequent_itemsets as mine_itemsets
 from millrace.operators.itemsets import frequent_pairs
 from millrace.operators.parsing import keyed_lists
-from millrace.plans.common import output_dir, quarantine
+from millrace.plans.common import good_rows, output_dir
 from millrace.sources.files import read_line_table
 
 PAIR_SUPPORT = 0.005
@@ -26,10 +26,9 @@ def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverted_index_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per item with every id holding it, sorted and joined with ``,``."""
-    lists = _lists(spark, data_dir)
     out = output_dir(spark, "inverted_index_job", out_dir)
-    quarantine(lists.where(~F.col("_ok")).select("path", "offset", "line"), out + "/quarantine", "no '|'")
-    return inverted_index(lists.where("_ok"), "id", "items", ",")
+    lists = good_rows(_lists(spark, data_dir), F.col("_ok"), out + "/lines", "no '|'")
+    return inverted_index(lists, "id", "items", ",")
 
 
 def item_sets(spark: SparkSession, data_dir: str) -> DataFrame:

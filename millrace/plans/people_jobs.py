@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.common import output_dir, quarantine
-from millrace.sinks.files import write_parquet
+from millrace.plans.common import checked_rows, good_rows, output_dir
 from millrace.sources.files import read_line_table
 
 _NUMBER_TYPES = "\\A(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)\\z"
@@ -53,19 +52,14 @@ def parse_people(df: DataFrame) -> DataFrame:
 
 def adult_people_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """People whose age is a JSON number above 18; invalid JSON lines are quarantined."""
-    people = parse_people(read_line_table(spark, data_dir, "person_json"))
     out = output_dir(spark, "adult_people_job", out_dir)
-    quarantine(people.where(F.col("status") == "malformed").select("path", "offset", "line"),
-               out + "/quarantine", "not a JSON object")
-    return (people.where((F.col("status") != "malformed") & (F.col("age") > 18))
-            .select("path", "offset", "name", "age"))
+    people = good_rows(parse_people(read_line_table(spark, data_dir, "person_json")), F.col("status") != "malformed",
+                       out, "not a JSON object")
+    return people.where(F.col("age") > 18).select("path", "offset", "name", "age")
 
 
 def people_json_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every non-blank line with its status; ok rows and the others go to two tables."""
+    """Every non-blank line with its status; ok rows and the others are written apart."""
     people = parse_people(read_line_table(spark, data_dir, "person_json"))
     out = output_dir(spark, "people_json_validation", out_dir)
-    write_parquet(people.where(F.col("status") == "ok").select("path", "offset", "name", "age"), out + "/people")
-    quarantine(people.where(F.col("status") != "ok").select("path", "offset", "line", F.col("status").alias("reason")),
-               out + "/quarantine")
-    return people.drop("line")
+    return checked_rows(people, F.col("status") == "ok", out, F.col("status")).drop("line", "reason", "kind")

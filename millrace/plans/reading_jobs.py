@@ -15,7 +15,7 @@ from millrace.functions.text import parse_int
 from millrace.operators.aggregates import max_by_key
 from millrace.operators.parsing import parse_readings
 from millrace.operators.ranking import dense_rank_values
-from millrace.plans.common import output_dir, quarantine, read_tab_lines
+from millrace.plans.common import good_rows, output_dir, read_tab_lines
 from millrace.plans.sql_text import int32
 from millrace.sinks.files import write_key_value
 from millrace.sources.files import read_line_table
@@ -30,11 +30,9 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_reading_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Highest reading per year (never below -1); one year-sorted file; bad lines quarantined."""
-    rows = _readings(spark, data_dir)
     out = output_dir(spark, "max_reading_job", out_dir)
-    quarantine(rows.where(~F.col("_ok")).select("path", "offset", "line"), out + "/quarantine",
-               "short line or bad reading")
-    best = max_by_key(rows.where("_ok"), "year", "reading", floor=READING_FLOOR, name="max_reading")
+    rows = good_rows(_readings(spark, data_dir), F.col("_ok"), out + "/lines", "short line or bad reading")
+    best = max_by_key(rows, "year", "reading", floor=READING_FLOOR, name="max_reading")
     write_key_value(best, "year", "max_reading", out + "/max", shards=1)
     return read_tab_lines(spark, out + "/max", ["year", "max_reading"], ["string", "int"])
 
@@ -62,8 +60,7 @@ def rank_numbers_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     lines = read_line_table(spark, data_dir, "number_lines")
     parsed = lines.select("path", "offset", "line", parse_int("line").alias("value"))
     out = output_dir(spark, "rank_numbers_job", out_dir)
-    quarantine(parsed.where(F.col("value").isNull()).select("path", "offset", "line"), out + "/quarantine",
-               "not a 32-bit integer")
+    parsed = good_rows(parsed, F.col("value").isNotNull(), out + "/lines", "not a 32-bit integer")
     kwargs = {} if target_per_bucket is None else {"target_per_bucket": target_per_bucket}
     ranks = dense_rank_values(parsed, "value", **kwargs)
     write_key_value(ranks, "rank", "value", out + "/ranks")
