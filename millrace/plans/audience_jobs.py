@@ -19,8 +19,10 @@ from millrace.operators.learning import (
     segment_devices,
     tag_evidence,
 )
+from millrace.operators.recommend import recommend
 from millrace.plans.device_jobs import device_apps, device_rows, keyed
 from millrace.plans.sql_text import device_key as key_sql
+from millrace.sources.files import read_table
 
 
 def most_common_tag(spark: SparkSession, data_dir: str) -> str | None:
@@ -83,6 +85,26 @@ def device_segments_by_tags(spark: SparkSession, data_dir: str, k: int = 8) -> D
     return segment_devices(profile_table(spark, data_dir), k=k)
 
 
+def panel_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``[panel_id, app, hidden]``: distinct apps of each panel device.
+
+    Of every fifth device with at least five apps, the smallest app is ``hidden``: kept back to
+    measure recommendations.
+    """
+    panel = read_table(spark, data_dir, "device_panel")
+    apps = F.array_sort(F.array_distinct(F.filter("app_list", lambda a: a.isNotNull())))
+    hides = (F.col("panel_id") % 5 == 0) & (F.size("apps") >= 5)
+    return (panel.select("panel_id", apps.alias("apps")).select("panel_id", hides.alias("hides"), F.posexplode("apps"))
+            .select("panel_id", F.col("col").alias("app"), (F.col("hides") & (F.col("pos") == 0)).alias("hidden")))
+
+
+def app_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``[panel_id, apps]``: the ten apps each panel device is most likely to install next."""
+    visible = panel_apps(spark, data_dir).where(~F.col("hidden")).drop("hidden")
+    devices = read_table(spark, data_dir, "device_panel").select("panel_id")
+    return recommend(visible, devices, "panel_id", "app").withColumnRenamed("items", "apps")
+
+
 def segment_summary(segments: DataFrame, profiles: DataFrame, top_tags: int = 3) -> DataFrame:
     """Size of each segment and its most frequent tags, for naming the audiences."""
     tagged = segments.join(profiles.select("device_key", F.explode("tags").alias("tag")), "device_key")

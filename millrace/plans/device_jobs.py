@@ -107,11 +107,16 @@ def daily_partition_load(spark: SparkSession, data_dir: str, target: str | None
 def device_profile_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the loads into the current profile table and return the table.
 
-    All loads present form one batch here; ``upsert_profiles`` merges any batch (one day,
-    several, or a day already merged) into the stored table with the same result.
+    A new table starts from all loads but the newest, which is then merged like any later one.
+    ``upsert_profiles`` merges any batch (one day, several, or a day already merged) into the
+    stored table with the same result.
     """
     root = table or output_dir(spark, "device_profile_upsert", None)
-    upsert_profiles(spark, root, device_rows(spark, data_dir))
+    rows = device_rows(spark, data_dir)
+    newest = F.lit(rows.agg(F.max("data_date")).first()[0])
+    if VersionedTable(spark, root).latest() is None:
+        upsert_profiles(spark, root, rows.where(F.col("data_date") < newest))
+    upsert_profiles(spark, root, rows.where(F.col("data_date") == newest))
     return read_profiles(spark, root)
 
 

@@ -8,15 +8,15 @@ readings that are not an optional sign and ASCII digits are bad rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.text import parse_int
+from millrace.functions.text import parse_int, slice_text, whitespace_tokens
 from millrace.operators.aggregates import max_by_key
 from millrace.operators.parsing import parse_readings
 from millrace.operators.ranking import dense_rank_values
 from millrace.plans.common import good_rows, output_dir, read_tab_lines
-from millrace.plans.sql_text import int32
+from millrace.plans.sql_text import int32, words
 from millrace.sinks.files import write_key_value
 from millrace.sources.files import read_line_table
 
@@ -54,6 +54,26 @@ def reading_median_approx(spark: SparkSession, data_dir: str, accuracy: int = 10
         F.percentile_approx("reading", 0.5, accuracy).cast("double").alias("median_reading"))
 
 
+def station_monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean reading of every station and month beside the station's mean for that calendar month.
+
+    Only lines that name a station (``ST`` and digits) after the reading count.  Sums by month
+    are combined before the window, which then sees one row per station, year and month.
+    """
+    line = F.col("line")
+    station = F.get(whitespace_tokens(F.substring(line, 11, 2_147_483_647)), 0)
+    rows = read_line_table(spark, data_dir, "reading_lines").select(
+        station.alias("station"), slice_text(line, 0, 4).alias("year"), slice_text(line, 4, 6).alias("month"),
+        slice_text(line, 8, 10).alias("reading"))
+    good = (F.col("station").rlike("\\AST[0-9]+\\z") & F.col("year").rlike("\\A[0-9]{4}\\z")
+            & F.col("month").rlike("\\A(0[1-9]|1[0-2])\\z") & F.col("reading").rlike("\\A[+-]?[0-9]+\\z"))
+    months = rows.where(good).groupBy("station", "year", "month").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum(F.col("reading").cast("int")).alias("total"))
+    all_years = Window.partitionBy("station", "month")
+    return months.select("station", "year", "month", "readings", (F.col("total") / F.col("readings")).alias("mean_reading"),
+                         (F.sum("total").over(all_years) / F.sum("readings").over(all_years)).alias("normal_reading"))
+
+
 def rank_numbers_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      target_per_bucket: int | None = None) -> DataFrame:
     """Number the distinct integers 1..n ascending; write ``rank<TAB>value`` sorted by rank."""
@@ -85,3 +105,13 @@ FROM {_GOOD_READINGS} GROUP BY year"""
 NUMBER_RANKS_SQL = f"""
 SELECT row_number() OVER (ORDER BY value)::BIGINT AS rank, value
 FROM (SELECT DISTINCT {int32('line')} AS value FROM number_lines) WHERE value IS NOT NULL"""
+
+STATION_MONTHS_SQL = f"""
+WITH good AS (SELECT {words('substr(line, 11)')}[1] AS station, substr(line, 1, 4) AS year, substr(line, 5, 2) AS month,
+                     {int32('substr(line, 9, 2)')} AS reading
+    FROM reading_lines WHERE regexp_full_match(substr(line, 1, 6), '[0-9]{{4}}(0[1-9]|1[0-2])')),
+m AS (SELECT station, year, month, count(*)::BIGINT AS readings, sum(reading) AS total FROM good
+      WHERE regexp_full_match(station, 'ST[0-9]+') AND reading IS NOT NULL GROUP BY ALL)
+SELECT station, year, month, readings, (total / readings)::DOUBLE AS mean_reading,
+       (sum(total) OVER w / sum(readings) OVER w)::DOUBLE AS normal_reading
+FROM m WINDOW w AS (PARTITION BY station, month)"""

@@ -8,8 +8,19 @@ from collections import Counter
 import duckdb
 import pytest
 
-from millrace.plans import audience_jobs, device_jobs, doc_jobs, kin_jobs, list_jobs, reading_jobs, score_jobs, stream_jobs
-from millrace.plans import text_jobs, udf_jobs
+from millrace.plans import (
+    audience_jobs,
+    device_jobs,
+    doc_jobs,
+    kin_jobs,
+    list_jobs,
+    load_jobs,
+    reading_jobs,
+    score_jobs,
+    stream_jobs,
+    text_jobs,
+    udf_jobs,
+)
 
 CASES = [
     (text_jobs.word_count_job, text_jobs.WORD_COUNTS_SQL),
@@ -35,6 +46,9 @@ CASES = [
     (reading_jobs.max_reading_job, reading_jobs.YEAR_MAX_READING_SQL),
     (reading_jobs.reading_stats_by_year, reading_jobs.YEAR_READING_STATS_SQL),
     (reading_jobs.rank_numbers_job, reading_jobs.NUMBER_RANKS_SQL),
+    (reading_jobs.station_monthly_normals, reading_jobs.STATION_MONTHS_SQL),
+    (load_jobs.daily_load_column_profile, load_jobs.COLUMN_PROFILES_SQL),
+    (load_jobs.device_profile_history, load_jobs.ATTRIBUTE_VERSIONS_SQL),
     (kin_jobs.grandparent_job, kin_jobs.GRANDPARENT_PAIRS_SQL),
     (kin_jobs.factory_site_job, kin_jobs.FACTORY_SITE_NAMES_SQL),
     (kin_jobs.factories_without_site, kin_jobs.FACTORIES_WITHOUT_SITE_SQL),
