@@ -31,6 +31,10 @@ import millrace
 cloudpickle.register_pickle_by_value(millrace)
 
 
+# Keys that a task folds side by side.
+FOLDED_KEYS = 200_000
+
+
 def _schema(df: DataFrame, schema: StructType | str) -> StructType:
     if isinstance(schema, StructType):
         return schema
@@ -77,23 +81,38 @@ def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable[[Any, Any],
                   value_type: str) -> DataFrame:
     """``[key, value]`` with each key's values folded by ``fn`` (associative, commutative).
 
-    Each task first folds its whole partition into one value per key, so the shuffle moves
-    at most one row per key per task.  After the shuffle by key, each task folds the
-    partial values of its keys in one pass over its rows (no per-key call overhead); a
-    key's partials number at most the input partitions.
+    Each task first folds equal keys of its partition, passing values on whenever it holds
+    ``FOLDED_KEYS`` keys, so the shuffle moves few rows of a frequent key.  After it, rows come
+    sorted by key and each task folds one key after the other.  Neither step holds more than a
+    bounded number of keys.
     """
     schema = f"`{key}` string, `{value}` {value_type}"
     kv = df.select(F.col(key).cast("string").alias(key), F.col(value).alias(value))
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[Any, Any] = {}
-        for pdf in batches:
-            for k, v in zip(pdf[key], pdf[value]):
-                acc[k] = fn(acc[k], v) if k in acc else v
-        if acc:
-            yield pd.DataFrame({key: list(acc.keys()), value: list(acc.values())})
-
-    return kv.mapInPandas(fold, schema).repartition(key).mapInPandas(fold, schema)
+    def rows(acc: dict[Any, Any]) -> pd.DataFrame:
+        return pd.DataFrame({key: list(acc.keys()), value: list(acc.values())})
+
+    def fold(most_keys: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            acc: dict[Any, Any] = {}
+            for pdf in batches:
+                for k, v in zip(pdf[key], pdf[value]):
+                    if k in acc:
+                        acc[k] = fn(acc[k], v)
+                        continue
+                    if len(acc) >= most_keys:
+                        # keep the newest key: in sorted rows, only that one can go on
+                        newest = acc.popitem()
+                        if acc:
+                            yield rows(acc)
+                        acc = dict([newest])
+                    acc[k] = v
+            if acc:
+                yield rows(acc)
+        return run
+
+    partial = kv.mapInPandas(fold(FOLDED_KEYS), schema)
+    return partial.repartition(key).sortWithinPartitions(key).mapInPandas(fold(FOLDED_KEYS), schema)
 
 
 def reduce_groups(df: DataFrame, key: str | Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
@@ -118,18 +137,25 @@ def reduce_groups(df: DataFrame, key: str | Sequence[str], fn: Callable[[pd.Data
         return mask
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
+        waiting: list[pd.DataFrame] = []  # pieces of the group that may go on, joined only once
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
+            outs = []
+            if waiting:
+                goes_on = same_key(pdf, tuple(waiting[-1].iloc[-1][k] for k in keys))
+                if goes_on.any():
+                    waiting.append(pdf[goes_on])
+                if goes_on.all():
+                    continue
+                outs.append(fn(pd.concat(waiting, ignore_index=True)))
+                pdf = pdf[~goes_on]
             tail = same_key(pdf, tuple(pdf.iloc[-1][k] for k in keys))
-            carry, ready = pdf[tail], pdf[~tail]
-            outs = [fn(g) for _, g in ready.groupby(keys, sort=False, dropna=False)]
+            waiting = [pdf[tail]]
+            outs += [fn(g) for _, g in pdf[~tail].groupby(keys, sort=False, dropna=False)]
             if outs:
                 yield pd.concat(outs, ignore_index=True)[names]
-        if carry is not None and not carry.empty:
-            yield fn(carry)[names]
+        if waiting:
+            yield fn(pd.concat(waiting, ignore_index=True))[names]
 
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, out_schema)

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import checkpointed
+
 # Values per range when numbering; a range is sorted inside one task.
 TARGET_VALUES_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4096
@@ -43,7 +45,7 @@ def dense_rank_values(values: DataFrame, value: str, ascending: bool = True,
     ``values`` may hold repeats; the result has one row per distinct value:
     ``[rank bigint, value]``.
     """
-    distinct = values.select(value).where(F.col(value).isNotNull()).distinct().persist()
+    distinct = checkpointed(values.select(value).where(F.col(value).isNotNull()).distinct())
     n = distinct.count()
     buckets = max(1, min(MAX_BUCKETS, math.ceil(n / target_per_bucket)))
     if buckets > 1:

@@ -11,6 +11,7 @@ from millrace.operators.parsing import doc_text_lines
 from millrace.operators.similarity import near_duplicates
 from millrace.plans.common import good_rows, output_dir
 from millrace.plans.sql_text import java_split, words
+from millrace.session import checkpointed
 from millrace.sinks.files import write_lines
 from millrace.sources.files import read_line_table
 
@@ -44,7 +45,7 @@ def doc_term_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tf * ln(D / df)`` for each document and term it holds."""
     docs = documents(spark, data_dir)
     terms = docs.select("doc", F.explode(whitespace_tokens("text")).alias("term"))
-    tf = terms.groupBy("doc", "term").agg(F.count(F.lit(1)).alias("tf")).persist()
+    tf = checkpointed(terms.groupBy("doc", "term").agg(F.count(F.lit(1)).alias("tf")))
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n_docs = tf.select("doc").distinct().count()
     return (tf.join(df_, "term")
