@@ -110,7 +110,8 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), most_epo
     is a source of its own.  Rows with equal keys in a source, such as a repeated row, are taken
     or left together.  Documents without words follow their source but add nothing.
     """
-    slim = sized.select("source", "size", "key")
+    # read again in every step, so sizes and keys are worked out once
+    slim = stored(sized.select("source", "size", "key"), "mix_sizes")
     cuts = small_side(stored(_last_keys(slim, source_targets(slim, weights, most_epochs)), "mix_cuts"))
     one_more = ((F.col("key") <= F.col("last_key"))
                 | F.coalesce(F.col("key") == F.col("extra_key"), F.lit(False))).cast("long")
