@@ -63,6 +63,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             to = min(max(to, at + 1), batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
+        # a worker lives on between tasks; without this it would keep the memory of its largest batch
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
