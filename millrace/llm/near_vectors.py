@@ -169,7 +169,8 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
         value, lambda v: v.isNotNull() & (F.abs(v) < float("inf"))) & F.exists(value, lambda v: v != 0)
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumns({
-        "same_a": F.when(F.col("usable"), F.xxhash64("vector")), "same_b": F.when(F.col("usable"), F.xxhash64(F.lit(1), "vector"))})
+        "same_a": F.when(F.col("usable"), F.xxhash64("vector")),
+        "same_b": F.when(F.col("usable"), F.xxhash64(F.lit(1), "vector"))})
     same = ["same_a", "same_b"]
     classes = stored(rows.where("usable").groupBy(*same).agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")), "vector_classes")
