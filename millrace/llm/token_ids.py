@@ -20,6 +20,8 @@ from millrace.llm.text_arrays import LOWER, text_bytes, text_slices, words_of
 
 VOCABULARY = "word_bpe_49k.json"
 KNOWN_PIECES = 2_000_000
+# New pieces are merged into the known ones slice by slice, so slices are longer here.
+ENCODED_BYTES = 1 << 20
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -108,5 +110,5 @@ def encoded_slices(batches: Iterable[pa.RecordBatch], end_id: int, path: str | N
                    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with the token ids of their ``text`` column and the row offsets."""
     known = _pieces(vocabulary_path(path))
-    for part in text_slices(batches):
+    for part in text_slices(batches, limit=ENCODED_BYTES):
         yield part, *encode_texts(*text_bytes(part.column("text")), known, end_id)

@@ -38,16 +38,19 @@ def binary_rows(values: np.ndarray, at: np.ndarray) -> pa.Array:
 def _encode(end_id: int, vocabulary: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, ids, at in encoded_slices(batches, end_id, vocabulary):
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), binary_rows(ids.astype("<u4"), at)],
-                                             names=["doc_id", "ids"])
+            # two bytes an id wherever they suffice halve what is stored and shuffled
+            width = 2 if ids.max(initial=0) < 1 << 16 else 4
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id"), binary_rows(ids.astype(f"<u{width}"), at),
+                pa.array(np.full(part.num_rows, width, np.int32))], names=["doc_id", "ids", "width"])
     return run
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for row in batch.column("ids"):
-            found = np.bincount(np.frombuffer(row.as_buffer(), "<u4"))
+        for row, width in zip(batch.column("ids"), batch.column("width").to_pylist()):
+            found = np.bincount(np.frombuffer(row.as_buffer(), f"<u{width}"))
             if len(found) > len(total):
                 total = np.concatenate([total, np.zeros(len(found) - len(total), np.int64)])
             total[:len(found)] += found
@@ -71,9 +74,10 @@ def _pack(lengths: np.ndarray):
                                                      "bits", "checkpoints"])
 
         for batch in batches:
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+            widths = batch.column("width").to_pylist()
+            for doc, ids, width in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), widths):
                 docs.append(doc)
-                texts.append(np.frombuffer(ids.as_buffer(), "<u4"))
+                texts.append(np.frombuffer(ids.as_buffer(), f"<u{width}"))
                 waiting += len(texts[-1])
                 if waiting >= BLOCK_TOKENS:
                     yield block()
@@ -102,9 +106,9 @@ def write_token_store(docs: DataFrame, path: str, end_id: int = 2, vocabulary: s
     Each document is followed by ``end_id``; a null or empty text is that id alone.  Documents
     go in ascending ``doc_id`` order, nulls first; equal ids stay side by side.
     """
-    encoded = stored(docs.select("doc_id", "text").mapInArrow(_encode(end_id, vocabulary), "doc_id long, ids binary"),
-                     "token_ids")
-    counts = encoded.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    encoded = stored(docs.select("doc_id", "text").mapInArrow(
+        _encode(end_id, vocabulary), "doc_id long, ids binary, width int"), "token_ids")
+    counts = encoded.select("ids", "width").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # at most one row per entry of the vocabulary
     found = counts.orderBy("id").toPandas()
     found["bits"] = code_lengths(found["n"].to_numpy()).astype(np.int32)
