@@ -108,15 +108,17 @@ def device_profile_upsert(spark: SparkSession, data_dir: str, table: str | None
     """Upsert the loads into the current profile table and return the table.
 
     A new table starts from all loads but the newest, which is then merged like any later one.
+    An existing table is merged with all loads, as several may have come since the last run.
     ``upsert_profiles`` merges any batch (one day, several, or a day already merged) into the
     stored table with the same result.
     """
     root = table or output_dir(spark, "device_profile_upsert", None)
     rows = device_rows(spark, data_dir)
-    newest = F.lit(rows.agg(F.max("data_date")).first()[0])
     if VersionedTable(spark, root).latest() is None:
+        newest = F.lit(rows.agg(F.max("data_date")).first()[0])
         upsert_profiles(spark, root, rows.where(F.col("data_date") < newest))
-    upsert_profiles(spark, root, rows.where(F.col("data_date") == newest))
+        rows = rows.where(F.col("data_date") == newest)
+    upsert_profiles(spark, root, rows)
     return read_profiles(spark, root)
 
 

@@ -68,13 +68,15 @@ def device_profile_history(spark: SparkSession, data_dir: str, table: str | None
     """Keep a stored table of every device's attribute versions and return it.
 
     A new table starts from all loads but the newest, which is then merged like any later one.
+    An existing table is merged with all loads, as several may have come since the last run.
     """
     stored = VersionedTable(spark, table or output_dir(spark, "device_profile_history", None))
     rows = device_rows(spark, data_dir)
-    newest = rows.agg(F.max("data_date")).first()[0]
     if stored.latest() is None:
-        stored.upsert(rows.where(F.col("data_date") < F.lit(newest)), 1, merge_history)
-    stored.upsert(rows.where(F.col("data_date") == F.lit(newest)), stored.latest() + 1, merge_history)
+        newest = F.lit(rows.agg(F.max("data_date")).first()[0])
+        stored.upsert(rows.where(F.col("data_date") < newest), 1, merge_history)
+        rows = rows.where(F.col("data_date") == newest)
+    stored.upsert(rows, stored.latest() + 1, merge_history)
     return stored.read().select(*HISTORY_COLUMNS)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from test_audience import DEVICE_SCHEMA
 
-from millrace.plans import audience_jobs, load_jobs, search_jobs
+from millrace.plans import audience_jobs, device_jobs, load_jobs, search_jobs
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -68,3 +68,14 @@ def test_history_merged_by_day_and_merged_again(spark, scratch):
     assert plain(history) == want
     for day in days:
         assert plain(load_jobs.merge_history(history, load(day))) == want
+
+
+@pytest.mark.parametrize("job", [load_jobs.device_profile_history, device_jobs.device_profile_upsert])
+def test_all_loads_since_the_last_run_are_merged(spark, sf001, scratch, job):
+    rows = spark.read.parquet(f"{sf001}/device_info.parquet")
+    for last in (20260910, 20260912):
+        rows.where(F.col("data_date") <= last).write.parquet(f"{scratch}/{last}/device_info.parquet")
+    job(spark, f"{scratch}/20260910", f"{scratch}/table")
+    got = job(spark, f"{scratch}/20260912", f"{scratch}/table")
+    want = job(spark, f"{scratch}/20260912", f"{scratch}/new")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
