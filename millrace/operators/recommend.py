@@ -2,48 +2,105 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from millrace.operators.joins import maybe_broadcast
 from millrace.session import checkpointed
 
-# Each item speaks for the items most typically found with it, up to this many.
-NEIGHBOURS = 100
+# Owned items and pairs of items that one task scores at a time.
+OWNED_BLOCK = 100_000
+CLOSE_BLOCK = 500_000
 
 
-def item_neighbours(owned: DataFrame, key: str, item: str, most: int = NEIGHBOURS) -> DataFrame:
+def item_neighbours(owned: DataFrame, key: str, item: str) -> DataFrame:
     """``[item, other, closeness]``: how typical ``other`` is for owners of ``item``.
 
-    ``owned`` holds distinct ``(key, item)`` rows.  Closeness is the number of common owners over
-    the geometric mean of both items' owners, less for pairs with few common owners.
+    ``owned`` holds distinct ``(key, item)`` rows; every pair with a common owner is listed.
+    Closeness is the number of common owners over the geometric mean of both items' owners, less
+    for pairs with few common owners.  An item's closeness to itself is minus infinity, so a sum
+    over the items of a key rules out what the key has.
     """
     owners = owned.groupBy(item).agg(F.count(F.lit(1)).alias("n"))
     a, b = owned.select(key, F.col(item).alias("a")), owned.select(key, F.col(item).alias("b"))
-    both = a.join(b, key).where(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
-    close = (both.join(owners.toDF("a", "n_a"), "a").join(owners.toDF("b", "n_b"), "b")
-             .select(F.col("a").alias(item), F.col("b").alias("other"),
-                     (F.col("both") / F.sqrt(F.col("n_a") * F.col("n_b")) * F.col("both") / (F.col("both") + 2))
-                     .alias("closeness")))
-    place = F.row_number().over(Window.partitionBy(item).orderBy(F.desc("closeness"), "other"))
-    return close.withColumn("place", place).where(F.col("place") <= most).drop("place")
+    both = a.join(b, key).groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
+    closeness = F.col("both") / F.sqrt(F.col("n_a") * F.col("n_b")) * F.col("both") / (F.col("both") + 2)
+    return (both.join(owners.toDF("a", "n_a"), "a").join(owners.toDF("b", "n_b"), "b")
+            .select(F.col("a").alias(item), F.col("b").alias("other"),
+                    F.when(F.col("a") == F.col("b"), float("-inf")).otherwise(closeness).alias("closeness")))
+
+
+def _best_of_block(owned: pa.Table, close: pa.Table, best: int) -> list[pa.Array]:
+    """Keys, items and scores: the ``best`` of the other items in ``close`` for each key of ``owned``."""
+    owned = owned.sort_by([(name, "ascending") for name in owned.column_names])
+    keys = owned.column(0).combine_chunks().dictionary_encode()
+    items, others = (pc.unique(close.column(i)).sort() for i in (0, 1))
+    a, b = (pc.index_in(close.column(i), value_set=v).to_numpy() for i, v in enumerate((items, others)))
+    order = np.lexsort((b, a))
+    b, closeness = b[order], close.column(2).to_numpy()[order]
+    starts = np.searchsorted(a[order], np.arange(len(items) + 1))
+    mine = pc.fill_null(pc.index_in(owned.column(1), value_set=items), -1).to_numpy()
+    of_key = np.searchsorted(keys.indices.to_numpy(), np.arange(len(keys.dictionary) + 1))
+    at_key, at_other, scores = [], [], []
+    for k in range(len(keys.dictionary)):
+        runs = [slice(starts[i], starts[i + 1]) for i in mine[of_key[k]:of_key[k + 1]] if i >= 0]
+        if not runs:
+            continue
+        score = np.bincount(np.concatenate([b[r] for r in runs]), np.concatenate([closeness[r] for r in runs]), len(others))
+        found = np.flatnonzero(score > 0)
+        if len(found) > best:
+            found = found[score[found] >= np.partition(score[found], -best)[-best]]
+        found = found[np.argsort(-score[found], kind="stable")][:best]
+        at_key.append(np.full(len(found), k))
+        at_other.append(found)
+        scores.append(score[found])
+    joined = lambda parts, kind: pa.array(np.concatenate([np.empty(0, kind), *parts]).astype(kind))
+    return [keys.dictionary.take(joined(at_key, np.int64)), others.take(joined(at_other, np.int64)),
+            joined(scores, np.float64)]
+
+
+def _best_scored(owned: DataFrame, close: DataFrame, key: str, item: str, best: int) -> DataFrame:
+    """``[key, item, score]`` with at least the ``best`` items each key lacks, by summed closeness.
+
+    Keys and scored items are dealt into blocks, and every pair of blocks is a task of its own, so
+    all pairs of items count and no table has to fit into one task.
+    """
+    key_blocks = max(1, math.ceil(owned.count() / OWNED_BLOCK))
+    item_blocks = max(1, math.ceil(close.count() / CLOSE_BLOCK))
+    block = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = owned.select(key, item, block(key, key_blocks).alias("of_key"), every(item_blocks).alias("of_item"))
+    right = close.select(item, "other", "closeness", every(key_blocks).alias("of_key"),
+                         block("other", item_blocks).alias("of_item"))
+
+    def score(mine: pa.Table, pairs: pa.Table) -> pa.Table:
+        found = _best_of_block(mine.select([key, item]), pairs.select([item, "other", "closeness"]), best)
+        return pa.table(found, names=[key, item, "score"])
+
+    schema = StructType([owned.schema[key], owned.schema[item], StructField("score", DoubleType())])
+    return (left.groupBy("of_key", "of_item").cogroup(right.groupBy("of_key", "of_item"))
+            .applyInArrow(score, schema))
 
 
 def recommend(owned: DataFrame, keys: DataFrame, key: str, item: str, best: int = 10) -> DataFrame:
     """``[key, items]``: for every row of ``keys``, the ``best`` items it lacks, likeliest first.
 
-    Where neighbours give too few, the most common items it lacks fill the list.
+    Where items with common owners are too few, the most common items it lacks fill the list.
     """
-    owned = checkpointed(owned.select(key, item).distinct())
-    close = maybe_broadcast(checkpointed(item_neighbours(owned, key, item)))
-    scored = (owned.join(close, item).groupBy(key, F.col("other").alias(item)).agg(F.sum("closeness").alias("score")))
+    owned = checkpointed(owned.select(key, item).dropna().distinct())
+    scored = _best_scored(owned, checkpointed(item_neighbours(owned, key, item)), key, item, best)
     # enough common items to fill any list: as many as the largest owner has, and ``best`` more
     most = owned.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     common = [r[item] for r in owned.groupBy(item).count().orderBy(F.desc("count"), item).limit(most + best).collect()]
     fill = keys.select(key, F.posexplode(F.lit(common).cast("array<string>")).alias("at", item)).select(
         key, item, (-1.0 - F.col("at")).alias("score"))
-    lacking = (scored.unionByName(fill).groupBy(key, item).agg(F.max("score").alias("score"))
-               .join(owned, [key, item], "left_anti"))
+    lacking = (scored.unionByName(fill.join(owned, [key, item], "left_anti"))
+               .groupBy(key, item).agg(F.max("score").alias("score")))
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), item))
     lists = (lacking.withColumn("place", place).where(F.col("place") <= best).groupBy(key)
              .agg(F.sort_array(F.collect_list(F.struct("place", item))).alias("found")))

@@ -2,12 +2,15 @@
 
 import datetime as dt
 import os
+import random
+from collections import Counter
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 from test_audience import DEVICE_SCHEMA
 
+from millrace.operators import recommend
 from millrace.plans import audience_jobs, device_jobs, load_jobs, search_jobs
 
 
@@ -42,6 +45,26 @@ def test_recommendations_find_hidden_apps(spark, data_root):
     assert len(hidden) >= 100 and hits >= 2 * plain
 
 
+def test_recommendations_count_every_pair_with_a_common_owner(spark, monkeypatch):
+    # made-up owners of 30 of 250 items each, so most items share owners with far more than 100 others
+    monkeypatch.setattr(recommend, "OWNED_BLOCK", 700, raising=False)
+    monkeypatch.setattr(recommend, "CLOSE_BLOCK", 9000, raising=False)
+    rng = random.Random(5)
+    own = {k: set(rng.sample([f"i{i}" for i in range(250)], 30)) for k in range(60)}
+    n = Counter(i for items in own.values() for i in items)
+    both = Counter((a, b) for items in own.values() for a in items for b in items if a != b)
+
+    def score(k, b):
+        return sum(both[a, b] / (n[a] * n[b]) ** 0.5 * both[a, b] / (both[a, b] + 2) for a in own[k])
+
+    owned = spark.createDataFrame([(k, i) for k, items in own.items() for i in items], "k long, i string")
+    found = recommend.recommend(owned, owned.select("k").distinct(), "k", "i").collect()
+    assert len(found) == len(own)
+    for k, items in found:
+        want = sorted((score(k, b) for b in n if b not in own[k]), reverse=True)[:10]
+        assert not set(items) & own[k] and [score(k, b) for b in items] == pytest.approx(want)
+
+
 def test_history_merged_by_day_and_merged_again(spark, scratch):
     # made-up loads: a changed city, a day without a report, a report twice a day, an unusable id
     days = {1: [("A", "oslo", 9)], 2: [("A", "OSLO", 9), ("b", None, 9)], 3: [("a ", "bern", 8), ("a", "oslo", 9)],
