@@ -5,7 +5,8 @@ the shares of symbols, capitals and punctuation.  For every language and source
 covariance of the most concentrated part of its texts are estimated (minimum covariance
 determinant, Rousseeuw and Van Driessen 1999): from a start at medians and quartile ranges,
 each step keeps the ``SUBSET`` share of texts nearest to the centre and estimates again.
-Texts too far from the centre by Mahalanobis distance are rejected.  All texts take part; each
+Texts too far from the centre by Mahalanobis distance are rejected.  The same is estimated for every
+language, and the fewer texts a source has, the more the distance from its language counts.  All texts take part; each
 step sums moments in every task first, so one source may hold most of the rows.
 """
 
@@ -22,8 +23,10 @@ from millrace.llm.text_functions import text_column
 
 SUBSET = 0.75
 STEPS = 4
-# Smaller groups are estimated together: first the small sources of a language, then all.
-LEAST_GROUP = 200
+# With this many texts, a source's own estimates count as much as those of its language.
+EVEN_TEXTS = 200
+# Estimates of a language with about this many texts or fewer are uncertain and judge mildly.
+FEW_TEXTS = 30
 # Plain prose stays below 10, tables and texts littered with symbols start above 11.
 FARTHEST = 10.5
 # Least standard deviation of each statistic, so that a group of equal texts keeps a width.
@@ -55,7 +58,7 @@ def fails_limits() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def _distance() -> Column:
+def _distance(of: str = "") -> Column:
     """Squared Mahalanobis distance of a row's statistics from its group's centre.
 
     ``l00`` to ``l33`` are the Cholesky factor of the covariance, so this is the squared length
@@ -63,10 +66,10 @@ def _distance() -> Column:
     """
     y: list[Column] = []
     for i in range(len(FEATURES)):
-        rest = F.col(f"x{i}") - F.col(f"m{i}")
+        rest = F.col(f"x{i}") - F.col(f"{of}m{i}")
         for j in range(i):
-            rest -= F.col(f"l{i}{j}") * y[j]
-        y.append(rest / F.col(f"l{i}{i}"))
+            rest -= F.col(f"{of}l{i}{j}") * y[j]
+        y.append(rest / F.col(f"{of}l{i}{i}"))
     return sum((v * v for v in y[1:]), y[0] * y[0])
 
 
@@ -108,36 +111,41 @@ def _concentrated(rows: DataFrame, centres: DataFrame) -> DataFrame:
 def fit_outlier_rule(described: DataFrame) -> DataFrame:
     """Estimates for every ``lang`` and ``source`` of stored rows with the text statistics.
 
-    Returns ``[lang, source, m0.., l00.., width]``, one row per pair; ``width`` scales squared
-    distances so that their median is that of normal data.
+    Returns ``[of_lang, of_source, share, own, common]``, one row per pair: the estimates of the
+    source and of its language, and the share of the source's own.  Their ``width`` scales squared
+    distances so that their median is that of normal data.  Languages are never mixed.
     """
     usable = described.where(~fails_limits())
-    sizes = usable.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    small = F.sum(F.when(F.col("n") < LEAST_GROUP, F.col("n"))).over(Window.partitionBy("lang"))
     lang, source = (F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in ("lang", "source"))
-    pool = (F.when(F.col("n") >= LEAST_GROUP, F.xxhash64(F.lit("source"), lang, source))
-            .when(small >= LEAST_GROUP, F.xxhash64(F.lit("language"), lang)).otherwise(F.lit(0)))
-    pools = stored(sizes.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), pool.alias("pool")),
-                   "mcd_groups")
-    rows = stored(usable.join(small_side(pools), F.col("lang").eqNullSafe(F.col("of_lang"))
-                              & F.col("source").eqNullSafe(F.col("of_source"))).select("pool", *FEATURES), "mcd_rows")
+    pool, whole = F.xxhash64(F.lit("source"), lang, source), F.xxhash64(F.lit("language"), lang)
+    sizes = usable.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
+    groups = sizes.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), pool.alias("pool"),
+                          whole.alias("whole"), (F.col("n") / (F.col("n") + EVEN_TEXTS)).alias("share"),
+                          F.sum("n").over(Window.partitionBy("lang")).alias("n_lang"))
+    rows = stored(usable.select(F.explode(F.array(pool, whole)).alias("pool"), *FEATURES), "mcd_rows")
     centres = stored(_first_centres(rows), "mcd_centres")
     for _ in range(STEPS):
         centres = stored(_concentrated(rows, centres), "mcd_centres")
     middle = (rows.join(small_side(centres), "pool").groupBy("pool")
               .agg(F.percentile_approx(_distance(), F.lit(0.5), 1000).alias("middle")))
-    width = F.greatest(F.col("middle") / CHI_SQUARED_MEDIAN, F.lit(1.0))
-    return stored(pools.join(centres, "pool").join(middle, "pool").withColumn("width", width)
-                  .drop("pool", "middle"), "mcd_rule")
+    found = stored(centres.join(middle, "pool").withColumn(
+        "width", F.greatest(F.col("middle") / CHI_SQUARED_MEDIAN, F.lit(1.0))).drop("middle"), "mcd_estimates")
+    estimates = F.struct(*[c for c in found.columns if c != "pool"])
+    mild = F.col("common.width") * (1 + (FEW_TEXTS / F.col("n_lang")) ** 2)
+    return stored(groups.join(found.select("pool", estimates.alias("own")), "pool")
+                  .join(found.select(F.col("pool").alias("whole"), estimates.alias("common")), "whole")
+                  .withColumn("common", F.col("common").withField("width", mild))
+                  .select("of_lang", "of_source", "share", "own", "common"), "mcd_rule")
 
 
 def judge(described: DataFrame, rule: DataFrame, farthest: float = FARTHEST) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to rows with the text statistics."""
     near = F.col("distance") <= farthest
+    own, common = (_distance(f"{of}.") / F.col(f"{of}.width") for of in ("own", "common"))
     return (described.join(small_side(rule), F.col("lang").eqNullSafe(F.col("of_lang"))
                            & F.col("source").eqNullSafe(F.col("of_source")), "left")
             .withColumn("base_failed", fails_limits())
-            .withColumn("distance", F.sqrt(_distance() / F.col("width")))
+            .withColumn("distance", F.sqrt(F.col("share") * own + (1 - F.col("share")) * common))
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(near, F.lit(True)))
             .drop(*rule.columns))
 

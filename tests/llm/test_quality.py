@@ -39,6 +39,19 @@ def test_outliers_are_rejected_in_every_group(spark):
     assert kept == {i: i % 10 != 0 for i in range(1200)}
 
 
+def test_small_languages_are_judged_by_their_own_texts(spark):
+    # made-up documents: a large language, a small one of the same words, a rare one of long compounds;
+    # one text in ten is littered with signs
+    def text(i, lang):
+        words = prose(i, 400, 900).replace(".", "").split(" ")
+        plain = " ".join("".join(words[k:k + 4]) for k in range(0, 400, 4)) if lang == "rare" else " ".join(words)
+        return plain.replace(" ", "*** ") if i % 10 == 0 else plain
+
+    langs = ["large"] * 300 + ["small"] * 130 + ["rare"] * 30
+    docs = documents(spark, [(i, text(i, lang), lang, f"s{i % 3}") for i, lang in enumerate(langs)])
+    assert {i: r["kept"] for i, r in judged(docs).items()} == {i: i % 10 != 0 for i in range(len(langs))}
+
+
 def test_distance_is_that_of_the_concentrated_part(spark):
     docs = documents(spark, [(i, prose(i, 200 + i % 50, 900), "en", "a") for i in range(400)])
     rows = judged(docs)
