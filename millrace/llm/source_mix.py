@@ -3,7 +3,7 @@
 Every source gets a target number of words.  It first gives all its documents as often as
 they fit completely (epochs).  The rest is a weighted sample without replacement after
 Efraimidis and Spirakis (2006): each document draws an exponential key, divided by its
-quality weight, and the smallest keys are taken up to the words still missing.
+quality weight, and the smallest keys are taken until the words still missing are reached.
 
 Where to stop is found without sorting a source.  The keys are mapped to whole numbers of
 ``KEY_BITS`` bits that keep their order, sizes are summed by source and leading bits, and the
@@ -40,11 +40,12 @@ def plain_text_weight(text: Column) -> Column:
 def sampling_key(weight: Column, *identity: Column) -> Column:
     """The exponential key of a document, as a whole number of ``KEY_BITS`` bits in the same order.
 
-    The draw is a hash of ``identity``, so a second run takes the same documents.
+    The draw is a hash of ``identity``, so a second run takes the same documents.  What is stored
+    is the logarithm of the key: keys from e**-40 to e**60, so any weight above 1e-24, stay apart.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit("source mix"), *identity), 12) + 0.5) / float(1 << 52)
-    key = -F.log(draw) / weight
-    return F.floor((1 - F.exp(-key)) * float((1 << KEY_BITS) - 1)).cast("long")
+    place = (F.log(-F.log(draw) / weight) + 40) / 100
+    return F.floor(F.least(F.greatest(place, F.lit(0.0)), F.lit(1.0)) * float((1 << KEY_BITS) - 1)).cast("long")
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float], most_epochs: int) -> DataFrame:
@@ -73,7 +74,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float], most_epochs: int)
 
 
 def _last_keys(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add ``epochs`` and the keys of the fractional epoch: up to ``last_key``, and ``extra_key``."""
+    """Add ``epochs`` and ``last_key``, up to which documents are in the fractional epoch."""
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")
     cuts = (targets.withColumn("epochs", epochs)
             .withColumn("missing", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
@@ -93,14 +94,9 @@ def _last_keys(sized: DataFrame, targets: DataFrame) -> DataFrame:
                                               .alias("x")).select("source", "x.*")
                 .withColumn("missing", F.col("missing") - F.col("so_far") + F.col("size"))
                 .withColumnRenamed("next", "range"))
-    # everything before that key is taken; of the rest, the one document that fits best
-    cuts = small_side(stored(cuts.select("source", *kept, "missing", (F.col("range") - 1).alias("last_key")),
-                             "mix_ranges"))
-    off = F.abs(F.col("size") - F.col("missing"))
-    best = (sized.join(cuts, sized["source"].eqNullSafe(cuts["source"]) & (F.col("key") > F.col("last_key")))
-            .where(off < F.col("missing")).groupBy(cuts["source"].alias("best_of"))
-            .agg(F.min(F.struct(off, "key"))["key"].alias("extra_key")))
-    return cuts.join(best, F.col("source").eqNullSafe(F.col("best_of")), "left").drop("best_of", "missing")
+    # the document that reaches the target is taken if that leaves the smaller gap
+    over = F.col("size") - F.col("missing") < F.col("missing")
+    return cuts.select("source", *kept, F.when(over, F.col("range")).otherwise(F.col("range") - 1).alias("last_key"))
 
 
 def mix_sources(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), most_epochs: int = 3) -> DataFrame:
@@ -113,11 +109,10 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), most_epo
     # read again in every step, so sizes and keys are worked out once
     slim = stored(sized.select("source", "size", "key"), "mix_sizes")
     cuts = small_side(stored(_last_keys(slim, source_targets(slim, weights, most_epochs)), "mix_cuts"))
-    one_more = ((F.col("key") <= F.col("last_key"))
-                | F.coalesce(F.col("key") == F.col("extra_key"), F.lit(False))).cast("long")
+    one_more = (F.col("key") <= F.col("last_key")).cast("long")
     return (sized.join(cuts.withColumnRenamed("source", "of_source"), F.col("source").eqNullSafe(F.col("of_source")))
             .withColumn("copies", F.col("epochs") + one_more)
-            .drop("of_source", "epochs", "last_key", "extra_key"))
+            .drop("of_source", "epochs", "last_key"))
 
 
 def repeated_by_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_epochs: int = 3) -> DataFrame:

@@ -56,7 +56,8 @@ def test_takes_about_the_target_from_each_source(spark):
         target[r["source"]] = r["target"]
         assert 0 <= r["copies"] <= 3
         assert abs(r["copies"] - r["target"] / r["source_size"]) < 1  # whole epochs first
-    assert all(abs(taken[s] - target[s]) <= 20 for s in target)
+    # documents follow their keys, so the gap is at most half of the longest one
+    assert all(abs(taken[s] - target[s]) <= 55 for s in target)
     assert sorted(rows) == sorted(mixed(docs.repartition(7)))
 
 
@@ -69,6 +70,28 @@ def test_clean_documents_are_taken_first(spark):
     assert clean > 1.5 * littered > 0
 
 
+def test_takes_the_smallest_keys_up_to_the_target(spark):
+    # made-up texts, most of them littered with twenty signs a word, so that keys spread over many magnitudes
+    docs = documents(spark, [(i, prose(i % 50, 20 + i % 60, ending="#" * 20 if i % 8 else ""), "en", "aaab"[i % 4])
+                             for i in range(3000)])
+    key = sampling_key(plain_text_weight(F.col("text")), F.col("doc_id")).alias("key")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key)
+    rows = mix_sources(sized).collect()
+    for source in "ab":
+        mine = sorted((r for r in rows if r["source"] == source), key=lambda r: r["key"])
+        epochs = mine[0]["target"] // mine[0]["source_size"]
+        missing = round(mine[0]["target"] - epochs * mine[0]["source_size"])
+        so_far, want = 0, set()
+        for r in mine:
+            if abs(so_far + r["size"] - missing) >= missing - so_far:
+                break
+            want.add(r["doc_id"])
+            so_far += r["size"]
+        assert {r["doc_id"] for r in mine if r["copies"] > epochs} == want
+        assert abs(so_far - missing) <= 80
+        assert len({r["key"] for r in mine}) == len(mine)
+
+
 def test_odd_rows(odd_documents, no_documents):
     rows = repeated_by_mix(odd_documents)
     assert rows.columns == odd_documents.columns and rows.count() > 0
