@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace import session
+from millrace.operators.joins import maybe_broadcast
 
 BROADCAST_IDS = 2_000_000
 
@@ -30,5 +30,5 @@ def only_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
 
 
 def small_side(df: DataFrame) -> DataFrame:
-    """A stored table as the smaller side of a join: broadcast up to ``BROADCAST_IDS`` rows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_IDS else df
+    """A stored table as the smaller side of a join: broadcast up to ``BROADCAST_IDS`` rows and 256 MB."""
+    return maybe_broadcast(df, BROADCAST_IDS)

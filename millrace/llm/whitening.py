@@ -63,23 +63,40 @@ def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each vector of steps as bytes, the same for equal vectors: the size of an entry, then entries."""
     for batch in batches:
         _, steps = _steps(batch.column(0))
-        long = [len(np.trim_zeros(row, "b")) for row in steps]
         most = np.maximum(steps.max(axis=1, initial=0), -1 - steps.min(axis=1, initial=0))
-        size = [1 << int(np.searchsorted([1 << 7, 1 << 15, 1 << 31], m, side="right")) for m in most]
-        codes = [bytes([s]) + row[:k].astype(f"<i{s}").tobytes() for row, k, s in zip(steps, long, size)]
-        yield pa.RecordBatch.from_arrays([pa.array(codes, pa.binary()), pa.array(long, pa.int32())], ["code", "length"])
+        sizes = 1 << np.searchsorted([1 << 7, 1 << 15, 1 << 31], most, side="right")
+        for size in map(int, np.unique(sizes)):
+            rows = steps[sizes == size]
+            length = ((rows != 0) * np.arange(1, rows.shape[1] + 1)).max(axis=1, initial=0)  # without zeros at the end
+            entries = rows.astype(f"<i{size}").view(np.uint8).reshape(len(rows), -1)
+            coded = np.hstack([np.full((len(rows), 1), size, np.uint8), entries])
+            used = 1 + length * size
+            offsets = np.concatenate([[0], np.cumsum(used)])
+            data = coded[np.arange(coded.shape[1]) < used[:, None]]
+            codes = pa.Array.from_buffers(pa.large_binary(), len(rows),
+                                          [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([codes.cast(pa.binary()), pa.array(length, pa.int32())], ["code", "length"])
 
 
 def _rows(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[np.ndarray]:
     """Codes as matrices of at most ``ROWS`` rows."""
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS):
-            codes = batch.column(0).slice(at, ROWS).to_pylist()
-            rows = np.zeros((len(codes), dimension), np.int64)
-            for row, code in zip(rows, codes):
-                entries = np.frombuffer(code, f"<i{code[0]}", offset=1)
-                row[:len(entries)] = entries
-            yield rows
+            codes = batch.column(0).slice(at, ROWS).cast(pa.large_binary())
+            _, offsets, data = codes.buffers()
+            offsets = np.frombuffer(offsets, np.int64)[codes.offset:codes.offset + len(codes) + 1]
+            data = np.frombuffer(data, np.uint8)
+            sizes, row = data[offsets[:-1]], np.repeat(np.arange(len(codes)), np.diff(offsets))
+            data = data[offsets[0]:offsets[-1]]
+            entry = np.ones(len(data), dtype=bool)
+            entry[offsets[:-1] - offsets[0]] = False
+            for size in map(int, np.unique(sizes)):
+                mine = np.flatnonzero(sizes == size)
+                length = (np.diff(offsets)[mine] - 1) // size
+                steps = data[entry & (sizes[row] == size)].view(f"<i{size}")
+                rows = np.zeros((len(mine), dimension), np.int64)
+                rows[np.arange(dimension) < length[:, None]] = steps
+                yield rows
 
 
 def _sums(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[pa.RecordBatch]:
