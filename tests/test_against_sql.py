@@ -12,9 +12,11 @@ from millrace.plans import (
     audience_jobs,
     device_jobs,
     doc_jobs,
+    event_jobs,
     kin_jobs,
     list_jobs,
     load_jobs,
+    order_jobs,
     reading_jobs,
     score_jobs,
     stream_jobs,
@@ -80,6 +82,9 @@ CASES = [
     (device_jobs.daily_partition_load, device_jobs.ALL_DEVICE_ROWS_SQL),
     (device_jobs.device_profile_upsert, device_jobs.PROFILES_SQL),
     (stream_jobs.device_profile_stream_upsert, device_jobs.PROFILES_SQL),
+    (event_jobs.event_preceding_step, event_jobs.PRECEDING_EVENTS_SQL),
+    (event_jobs.rolling_active_users, event_jobs.ROLLING_USERS_SQL),
+    (order_jobs.supplier_backlog_peaks, order_jobs.BACKLOG_PEAKS_SQL),
     (udf_jobs.map_rows_udf, udf_jobs.NORMALIZED_IDS_SQL),
     (udf_jobs.filter_rows_udf, udf_jobs.BUSY_ROWS_SQL),
     (udf_jobs.flat_map_rows_udf, udf_jobs.INSTALLED_APPS_SQL),
@@ -136,6 +141,14 @@ def test_rank_numbers_over_many_ranges(spark, sf001, duck, scratch):
     assert got == want
 
 
+@pytest.mark.parametrize("job,sql", [(event_jobs.event_preceding_step, event_jobs.PRECEDING_EVENTS_SQL),
+                                     (order_jobs.supplier_backlog_peaks, order_jobs.BACKLOG_PEAKS_SQL)])
+@pytest.mark.parametrize("most_rows", [3, 40])
+def test_busy_keys_in_time_slices(spark, sf001, duck, job, sql, most_rows):
+    got = Counter(tuple(_norm(r)) for r in job(spark, sf001, most_rows=most_rows).collect())
+    assert got == Counter(tuple(_norm(r)) for r in duck.sql(sql).fetchall())
+
+
 # Repeated keys in the odd tables create ties the profile rule leaves open.
 ODD_SKIP = {"device_profile_upsert", "device_profile_stream_upsert"}
 ODD_CASES = [(j, s) for j, s in CASES if j.__name__ not in ODD_SKIP]
