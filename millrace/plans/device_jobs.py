@@ -28,8 +28,8 @@ from millrace.plans.common import output_dir
 from millrace.plans.sql_text import device_key as key_sql
 from millrace.plans.sql_text import load_date as date_sql
 from millrace import session
+from millrace.sinks.buckets import BucketTable, buckets_for
 from millrace.sinks.files import partitioned_layout, place_in_input, write_parquet
-from millrace.sinks.versioned import VersionedTable
 from millrace.sources.files import read_table
 
 DEVICE_COLUMNS = ["device_id", "os", "os_version", "brand", "model", "city", "ip", "app_list", "tags",
@@ -114,24 +114,29 @@ def device_profile_upsert(spark: SparkSession, data_dir: str, table: str | None
     """
     root = table or output_dir(spark, "device_profile_upsert", None)
     rows = device_rows(spark, data_dir)
-    if VersionedTable(spark, root).latest() is None:
+    if profile_table(spark, root).state() is None:
         newest = F.lit(rows.agg(F.max("data_date")).first()[0])
-        upsert_profiles(spark, root, rows.where(F.col("data_date") < newest))
+        upsert_profiles(spark, root, rows.where(F.col("data_date") < newest),
+                        buckets_for(spark, f"{data_dir}/device_info.parquet"))
         rows = rows.where(F.col("data_date") == newest)
     upsert_profiles(spark, root, rows)
     return read_profiles(spark, root)
 
 
-def upsert_profiles(spark: SparkSession, root: str, rows: DataFrame) -> int:
-    """Merge raw device rows into the versioned profile table; returns the new version."""
-    t = VersionedTable(spark, root)
-    version = (t.latest() or 0) + 1
-    t.upsert(profile_state(rows), version, merge_states)
-    return version
+def profile_table(spark: SparkSession, root: str, buckets: int = 1) -> BucketTable:
+    return BucketTable(spark, root, "device_key", buckets)
+
+
+def upsert_profiles(spark: SparkSession, root: str, rows: DataFrame, buckets: int = 1) -> int:
+    """Merge raw device rows into the profile table; returns the new version.
+
+    Only the buckets that hold a reporting device are rewritten.  A new table gets ``buckets``.
+    """
+    return profile_table(spark, root, buckets).merge(profile_state(rows), merge_states)
 
 
 def read_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return profiles(VersionedTable(spark, root).read())
+    return profiles(profile_table(spark, root).read())
 
 
 def device_daily_active(spark: SparkSession, data_dir: str) -> DataFrame:

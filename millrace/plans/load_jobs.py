@@ -9,7 +9,7 @@ from millrace.functions.device import os_name
 from millrace.plans.common import output_dir
 from millrace.plans.device_jobs import device_rows, keyed
 from millrace.plans.sql_text import device_key as key_sql
-from millrace.sinks.versioned import VersionedTable
+from millrace.sinks.buckets import BucketTable, buckets_for
 from millrace.sources.files import read_table
 
 ATTRIBUTES = ["os", "os_version", "brand", "model", "city"]
@@ -70,13 +70,15 @@ def device_profile_history(spark: SparkSession, data_dir: str, table: str | None
     A new table starts from all loads but the newest, which is then merged like any later one.
     An existing table is merged with all loads, as several may have come since the last run.
     """
-    stored = VersionedTable(spark, table or output_dir(spark, "device_profile_history", None))
-    rows = device_rows(spark, data_dir)
-    if stored.latest() is None:
+    stored = BucketTable(spark, table or output_dir(spark, "device_profile_history", None), "device_key",
+                         buckets_for(spark, f"{data_dir}/device_info.parquet"))
+    rows = keyed(device_rows(spark, data_dir)).select("device_key", "device_id", *ATTRIBUTES, "last_seen", "src_file",
+                                                      "data_date")
+    if stored.state() is None:
         newest = F.lit(rows.agg(F.max("data_date")).first()[0])
-        stored.upsert(rows.where(F.col("data_date") < newest), 1, merge_history)
+        stored.merge(rows.where(F.col("data_date") < newest), merge_history)
         rows = rows.where(F.col("data_date") == newest)
-    stored.upsert(rows, stored.latest() + 1, merge_history)
+    stored.merge(rows, merge_history)
     return stored.read().select(*HISTORY_COLUMNS)
 
 

@@ -159,6 +159,16 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def create_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file; fails if it exists, so of two writers only one succeeds."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def read_small_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
