@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.common import output_dir
-from millrace.streaming import incremental
+from millrace.streaming import incremental, visits
 
 
 def _source(data_dir: str, table: str) -> str:
@@ -39,3 +39,24 @@ def term_index_incremental(spark: SparkSession, data_dir: str, out_dir: str | No
     for q in queries:
         q.awaitTermination()
     return incremental.read_term_index(spark, out + "/index")
+
+
+def user_visits_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each user's visits, corrected as late events come in."""
+    out = output_dir(spark, "user_visits_stream", out_dir)
+    visits.user_visits(spark, _source(data_dir, "events"), out + "/visits", out + "/checkpoint").awaitTermination()
+    return visits.read_visits(spark, out + "/visits")
+
+
+# ---------------------------------------------------------------------------
+# SQL (DuckDB) stating the result, used by the tests.
+# ---------------------------------------------------------------------------
+
+USER_VISITS_SQL = """
+WITH e AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS pause FROM events
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (pause IS NULL OR pause > INTERVAL 6 HOURS)
+             OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS nth FROM e)
+SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, count(DISTINCT event_id) AS events,
+       coalesce(list_sort(list(DISTINCT event_type) FILTER (event_type IS NOT NULL)), []) AS event_types
+FROM v GROUP BY user_id, nth"""

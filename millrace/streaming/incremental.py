@@ -38,7 +38,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
 TRIGGER_INTERVAL = "10 seconds"
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
+def run_stream(query_builder, checkpoint: str, available_now: bool = True):
     w = query_builder.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER_INTERVAL)
     return w.start()
@@ -64,7 +64,7 @@ def word_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
     def commit(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(batch.select("word", F.col("count").cast("bigint").alias("n")), batch_id)
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(commit), checkpoint, available_now)
+    return run_stream(counts.writeStream.outputMode("update").foreachBatch(commit), checkpoint, available_now)
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -92,7 +92,7 @@ def device_profiles(spark: SparkSession, source: str, table: str, checkpoint: st
     def commit(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(profiles(batch), batch_id)
 
-    return _run(state.writeStream.outputMode("update").foreachBatch(commit), checkpoint, available_now)
+    return run_stream(state.writeStream.outputMode("update").foreachBatch(commit), checkpoint, available_now)
 
 
 def read_device_profiles(spark: SparkSession, table: str) -> DataFrame:
@@ -126,9 +126,9 @@ def term_index(spark: SparkSession, source: str, table: str, checkpoint: str, qu
     def commit_bad(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
 
-    index_query = _run(postings.writeStream.foreachBatch(commit), checkpoint + "/index",
+    index_query = run_stream(postings.writeStream.foreachBatch(commit), checkpoint + "/index",
                        available_now)
-    bad_query = _run(bad.writeStream.foreachBatch(commit_bad), checkpoint + "/quarantine", available_now)
+    bad_query = run_stream(bad.writeStream.foreachBatch(commit_bad), checkpoint + "/quarantine", available_now)
     return index_query, bad_query
 
 
