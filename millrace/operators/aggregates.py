@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.text import split_fields, whitespace_tokens
+from millrace.functions.text import whitespace_tokens
+from millrace.operators.parsing import explode_tokens
 
 
 def word_count(df: DataFrame, col: str = "line") -> DataFrame:
@@ -23,8 +24,7 @@ def word_count(df: DataFrame, col: str = "line") -> DataFrame:
 
 def token_count(df: DataFrame, col: str, sep: str) -> DataFrame:
     """``[token, n]``: occurrences of each ``String.split(sep)`` token."""
-    tokens = df.select(F.explode(split_fields(col, sep)).alias("token"))
-    return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    return explode_tokens(df, col, sep).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
 
 def sum_by_key(df: DataFrame, key: str, value: str, name: str = "total") -> DataFrame:
@@ -48,7 +48,7 @@ def distinct_lines(df: DataFrame, col: str = "line") -> DataFrame:
 
 def vocabulary(df: DataFrame, col: str = "line", sep: str = " ") -> DataFrame:
     """Distinct ``String.split(sep)`` tokens: ``[token]``."""
-    return df.select(F.explode(split_fields(col, sep)).alias("token")).distinct()
+    return explode_tokens(df, col, sep).distinct()
 
 
 def row_counts(frames: dict[str, DataFrame]) -> DataFrame:

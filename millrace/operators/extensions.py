@@ -20,17 +20,12 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructType
 
-import millrace
-
-# Python workers may not have this package installed: ship its functions by value.
-cloudpickle.register_pickle_by_value(millrace)
-
-
 # Keys that a task folds side by side.
 FOLDED_KEYS = 200_000
 
@@ -81,22 +76,30 @@ def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable[[Any, Any],
                   value_type: str) -> DataFrame:
     """``[key, value]`` with each key's values folded by ``fn`` (associative, commutative).
 
+    Keys keep their type; null and NaN are keys like any other.
+
     Each task first folds equal keys of its partition, passing values on whenever it holds
     ``FOLDED_KEYS`` keys, so the shuffle moves few rows of a frequent key.  After it, rows come
     sorted by key and each task folds one key after the other.  Neither step holds more than a
     bounded number of keys.
     """
-    schema = f"`{key}` string, `{value}` {value_type}"
-    kv = df.select(F.col(key).cast("string").alias(key), F.col(value).alias(value))
+    kv = df.select(key, value)
+    schema = _schema(df, f"`{key}` {dict(kv.dtypes)[key]}, `{value}` {value_type}")
+    types = to_arrow_schema(schema)
+
+    def rows(acc: dict[Any, Any]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(acc.keys()), types.field(0).type), pa.array(list(acc.values()), types.field(1).type)], schema=types)
 
-    def rows(acc: dict[Any, Any]) -> pd.DataFrame:
-        return pd.DataFrame({key: list(acc.keys()), value: list(acc.values())})
+    def fold(most_keys: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        not_a_number = float("nan")
 
-    def fold(most_keys: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             acc: dict[Any, Any] = {}
-            for pdf in batches:
-                for k, v in zip(pdf[key], pdf[value]):
+            for batch in batches:
+                for k, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pandas()):
+                    if k != k:
+                        k = not_a_number  # a dictionary finds NaN only if it is the same object
                     if k in acc:
                         acc[k] = fn(acc[k], v)
                         continue
@@ -111,8 +114,8 @@ def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable[[Any, Any],
                 yield rows(acc)
         return run
 
-    partial = kv.mapInPandas(fold(FOLDED_KEYS), schema)
-    return partial.repartition(key).sortWithinPartitions(key).mapInPandas(fold(FOLDED_KEYS), schema)
+    partial = kv.mapInArrow(fold(FOLDED_KEYS), schema)
+    return partial.repartition(key).sortWithinPartitions(key).mapInArrow(fold(FOLDED_KEYS), schema)
 
 
 def reduce_groups(df: DataFrame, key: str | Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import split_fields
+from millrace.functions.text import distinct_items, join_list, split_fields
 
 
 def postings(pairs: DataFrame, term: str, id_col: str, sep: str, out_term: str, out_ids: str,
@@ -27,7 +27,7 @@ def postings(pairs: DataFrame, term: str, id_col: str, sep: str, out_term: str,
         pairs = pairs.withColumn("bucket", F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int"))
         keys.append("bucket")
     return pairs.groupBy(*keys).agg(
-        F.array_join(F.sort_array(F.collect_list(id_col)), sep).alias(out_ids)
+        join_list(F.sort_array(F.collect_list(id_col)), sep).alias(out_ids)
     ).withColumnRenamed(term, out_term)
 
 
@@ -41,10 +41,10 @@ def inverted_index(df: DataFrame, id_col: str = "id", items: str = "items", sep:
 def term_index(df: DataFrame, doc: str = "doc", text: str = "text", sep: str = " ",
                buckets: int | None = None) -> DataFrame:
     """``[term, docs]``: terms split at single spaces, counted once per line."""
-    pairs = df.select(doc, F.explode(F.array_distinct(split_fields(text, " "))).alias("term"))
+    pairs = df.select(doc, F.explode(distinct_items(split_fields(text, " "))).alias("term"))
     return postings(pairs, "term", doc, sep, "term", "docs", buckets)
 
 
 def term_postings(df: DataFrame, doc: str = "doc", text: str = "text") -> DataFrame:
     """``(term, doc)`` rows, one per distinct term of each line (for incremental merges)."""
-    return df.select(F.explode(F.array_distinct(split_fields(text, " "))).alias("term"), F.col(doc).alias("doc"))
+    return df.select(F.explode(distinct_items(split_fields(text, " "))).alias("term"), F.col(doc).alias("doc"))

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.text import (
     field_at,
+    field_count,
     parse_int,
     slice_text,
     split_fields,
@@ -34,7 +35,6 @@ def explode_tokens(df: DataFrame, col: str, sep: str, drop_empty: bool = False,
     return out.where(F.col(name) != "") if drop_empty else out
 
 
-
 def parse_pairs(df: DataFrame, col: str = "line", names: tuple[str, str] = ("key", "value"),
                 exact: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Two whitespace-separated tokens per line, plus ``_ok``.
@@ -43,7 +43,7 @@ def parse_pairs(df: DataFrame, col: str = "line", names: tuple[str, str] = ("key
     takes the first two tokens of any line with at least two (edge lines).
     """
     tokens = whitespace_tokens(col)
-    n = F.size(tokens)
+    n = field_count(tokens)
     ok = (n == 2) if exact else (n >= 2)
     return df.select(
         *keep,

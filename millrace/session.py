@@ -14,8 +14,14 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+import millrace
+
+# Python workers may not have this package installed: ship its functions by value.
+cloudpickle.register_pickle_by_value(millrace)
+
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 

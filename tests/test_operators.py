@@ -1,6 +1,7 @@
 """Operators on small tables built here: relational helpers, sinks, extensions, itemsets."""
 
 import datetime as dt
+import decimal
 import glob
 import itertools
 import os
@@ -8,10 +9,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.functions.text import distinct_items, field_count, join_list
 from millrace.operators import compaction, extensions, itemsets, relational
 from millrace.operators.aggregates import row_counts, token_count, vocabulary, word_count
 from millrace.operators.joins import lookup_join, two_hop_join
-from millrace.operators.parsing import enforce_schema, explode_keyed_list, parse_fixed_width, parse_pairs
+from millrace.operators.parsing import enforce_schema, explode_keyed_list, explode_tokens, parse_fixed_width, parse_pairs
 from millrace.operators.ranking import rank_distinct
 from millrace.sinks.files import write_key_value, write_lines, write_parquet, write_run
 from millrace.sources.files import from_rows, read_delimited, read_json, read_lines, read_records
@@ -128,6 +130,29 @@ def test_extensions_equal_builtins(spark):
     assert sorted(tuple(r) for r in red.collect()) == [("a", 300), ("b", 100)]
 
 
+@pytest.mark.parametrize("kind, keys", [
+    ("int", [7, None, 2**31 - 1]), ("date", [dt.date(2026, 1, 31), None]), ("double", [0.5, float("nan"), None]),
+    ("boolean", [True, False, None]), ("decimal(5,2)", [decimal.Decimal("1.50"), None])])
+def test_folded_keys_keep_their_type(spark, kind, keys):
+    rows = spark.createDataFrame([(k, i) for i in range(40) for k in keys], f"k {kind}, v long").repartition(4)
+    folded = extensions.reduce_by_key(rows, "k", "v", lambda a, b: a + b, "long")
+    assert dict(folded.dtypes) == {"k": kind, "v": "bigint"}
+    assert sorted((str(k), v) for k, v in folded.collect()) == sorted((str(k), 780) for k in keys)
+
+
+def test_tokens_one_per_row(spark):
+    lines = spark.createDataFrame([(1, "a,,b,a,,"), (2, ""), (3, None)], "n int, line string")
+    tokens = lambda **how: [tuple(r) for r in explode_tokens(lines, "line", ",", keep=["n"], **how).collect()]
+    assert tokens() == [(1, "a"), (1, ""), (1, "b"), (1, "a"), (2, "")]
+    assert tokens(drop_empty=True, name="t") == [(1, "a"), (1, "b"), (1, "a")]
+
+
+def test_lists_as_text(spark):
+    row = spark.createDataFrame([(["b", "a", "b", ""],)], "x array<string>").select(
+        field_count("x"), distinct_items("x"), join_list(distinct_items("x"), "-")).first()
+    assert tuple(row) == (4, ["b", "a", ""], "b-a-")
+
+
 def test_frequent_itemsets_match_brute_force(spark):
     import random
     rnd = random.Random(11)
