@@ -79,8 +79,7 @@ def _hashed_words(texts: pa.Array):
     return words_of(_TOKEN[data], offsets, lower=False), len(offsets) - 1
 
 
-@functools.lru_cache(maxsize=8)
-def compiled(templates: tuple[str, ...]) -> Automaton:
+def compiled(templates: Sequence[str]) -> Automaton:
     """The automaton of ``templates``; fails on a template that an empty text would match."""
     marks = [re.findall(r"[{}]|<\d+-\d+>|[^\s{}<>]+", t) for t in templates]
     words = sorted({m for t in marks for m in t if m[0] not in "{}<"})
@@ -122,9 +121,8 @@ def compiled(templates: tuple[str, ...]) -> Automaton:
                      np.concatenate([[0], np.cumsum([len(f) for f in follow[1:]])]))
 
 
-def _places(texts: pa.Array, templates: tuple[str, ...]) -> pa.Array:
+def _places(texts: pa.Array, automaton: Automaton) -> pa.Array:
     """``PLACES`` of each text."""
-    automaton = compiled(templates)
     words, n = _hashed_words(texts)
     found = np.minimum(np.searchsorted(automaton.words, words.hash), len(automaton.words) - 1)
     read = np.where(automaton.words[found] == words.hash, found + 1, -1)
@@ -172,7 +170,7 @@ def license_places(text: Column, templates: Sequence[str]) -> Column:
     ``n_words`` is the number of all words and ``covered`` that of words in any place.  Places may
     overlap.  A null or empty text has no words.
     """
-    return text_column(functools.partial(_places, templates=tuple(templates)), PLACES)(text)
+    return text_column(functools.partial(_places, automaton=compiled(templates)), PLACES)(text)
 
 
 def labels_of(places: Column, labels: Sequence[str]) -> Column:
