@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import maybe_broadcast
+from millrace.operators.near_values import closest_earlier
 from millrace.operators.slices import time_slices
 from millrace.session import checkpointed
 from millrace.sources.files import read_table
@@ -52,6 +53,24 @@ def supplier_backlog_peaks(spark: SparkSession, data_dir: str, most_rows: int |
     return overlap_peaks(open_items, "l_suppkey", "o_orderdate", "l_shipdate", most_rows)
 
 
+def likely_double_orders(spark: SparkSession, data_dir: str, most_rows: int | None = None) -> DataFrame:
+    """Orders probably entered twice: an earlier one of the last 7 days is within 10.00 of the price.
+
+    The customer doesn't matter, since the second entry may be under another account.
+    """
+    price = F.col("o_totalprice")
+    usable = F.col("o_orderdate").isNotNull() & ~F.isnan(price) & (F.abs(price) < float("inf"))
+    orders = read_table(spark, data_dir, "orders").where(usable).select(
+        "o_orderkey", "o_orderdate", "o_custkey", F.round(price * 100).cast("long").alias("cents"))
+    doubles = checkpointed(closest_earlier(orders, "o_orderkey", "o_orderdate", "cents", 7, 1000, most_rows))
+    facts = orders.select("o_orderkey", F.col("o_custkey").alias("customer"), "cents")
+    earlier = facts.select(F.col("o_orderkey").alias("closest"), F.col("customer").alias("first_customer"),
+                           F.col("cents").alias("first_cents"))
+    return doubles.join(facts, "o_orderkey").join(earlier, "closest").select(
+        "o_orderkey", F.col("closest").alias("double_of"), F.abs(F.col("cents") - F.col("first_cents")).alias("cents_apart"),
+        F.coalesce(F.col("customer") == F.col("first_customer"), F.lit(False)).alias("same_customer"))
+
+
 # ---------------------------------------------------------------------------
 # SQL (DuckDB) stating each result, used by the tests.
 # ---------------------------------------------------------------------------
@@ -67,3 +86,12 @@ p AS (SELECT l_suppkey, max(n) AS peak, min(t) FILTER (n = most) AS s
 SELECT p.l_suppkey, (SELECT count(*) FROM i WHERE i.l_suppkey = p.l_suppkey) AS items, peak AS peak_items,
        s AS peak_start, min(o.t) AS peak_end
 FROM p JOIN o ON o.l_suppkey = p.l_suppkey AND o.t > s AND o.n < peak GROUP BY ALL"""
+
+DOUBLE_ORDERS_SQL = """
+WITH o AS (SELECT *, round(o_totalprice * 100)::BIGINT AS c FROM orders
+           WHERE o_orderdate IS NOT NULL AND o_totalprice IS NOT NULL AND isfinite(o_totalprice))
+SELECT b.o_orderkey, a.o_orderkey AS double_of, abs(a.c - b.c) AS cents_apart,
+       coalesce(a.o_custkey = b.o_custkey, false) AS same_customer
+FROM o b JOIN o a ON a.c BETWEEN b.c - 1000 AND b.c + 1000 AND a.o_orderdate >= b.o_orderdate - INTERVAL 7 DAYS
+  AND (a.o_orderdate < b.o_orderdate OR a.o_orderdate = b.o_orderdate AND a.o_orderkey < b.o_orderkey)
+QUALIFY row_number() OVER (PARTITION BY b.o_orderkey ORDER BY abs(a.c - b.c), a.o_orderdate DESC, a.o_orderkey DESC) = 1"""

@@ -85,6 +85,7 @@ CASES = [
     (event_jobs.event_preceding_step, event_jobs.PRECEDING_EVENTS_SQL),
     (event_jobs.rolling_active_users, event_jobs.ROLLING_USERS_SQL),
     (order_jobs.supplier_backlog_peaks, order_jobs.BACKLOG_PEAKS_SQL),
+    (order_jobs.likely_double_orders, order_jobs.DOUBLE_ORDERS_SQL),
     (stream_jobs.user_visits_stream, stream_jobs.USER_VISITS_SQL),
     (udf_jobs.map_rows_udf, udf_jobs.NORMALIZED_IDS_SQL),
     (udf_jobs.filter_rows_udf, udf_jobs.BUSY_ROWS_SQL),
