@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.json_fields import column_names, field_types, typed_fields
 from millrace.plans.common import checked_rows, good_rows, output_dir
+from millrace.session import checkpointed
 from millrace.sources.files import read_line_table
 
 _NUMBER_TYPES = "\\A(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)\\z"
@@ -63,3 +65,22 @@ def people_json_validation(spark: SparkSession, data_dir: str, out_dir: str | No
     people = parse_people(read_line_table(spark, data_dir, "person_json"))
     out = output_dir(spark, "people_json_validation", out_dir)
     return checked_rows(people, F.col("status") == "ok", out, F.col("status")).drop("line", "reason", "kind")
+
+
+def json_fields_to_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the fields and types in JSON lines, and store the common fields as typed columns.
+
+    Returns the fields found.  The lines are written to the run's folder: good ones with a column
+    for each field that at least 1% of them fill in, of its most frequent type; others with their
+    text.  Blank lines are skipped.
+    """
+    lines = read_line_table(spark, data_dir, "person_json")
+    found = checkpointed(field_types(lines))
+    # at most a hundred times as many common paths as a line has fields
+    common = (found.where("common AND type <> 'null'").groupBy("path")
+              .agg(F.max_by("type", F.struct("lines", "type")).alias("type")).collect())
+    names = column_names([r["path"] for r in common], ["path", "offset", "line", "valid", "other_fields", "reason", "kind"])
+    nonblank = lines.select("path", "offset", "line").where(~F.col("line").rlike("\\A[ \\t\\r\\n]*\\z"))
+    typed = typed_fields(nonblank, {r["path"]: (names[r["path"]], r["type"]) for r in common})
+    checked_rows(typed, F.col("valid"), output_dir(spark, "json_fields_to_table", out_dir), "not one JSON object")
+    return found
