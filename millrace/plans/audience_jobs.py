@@ -117,6 +117,26 @@ def segment_summary(segments: DataFrame, profiles: DataFrame, top_tags: int = 3)
         "segment", "devices", F.transform("_top", lambda s: s["tag"]).alias("top_tags"))
 
 
+def app_campaign_reach(spark: SparkSession, data_dir: str, most_apps: int = 20) -> DataFrame:
+    """Apps to advertise in that together reach as many panel devices as possible.
+
+    One after the other, the app on most devices that no earlier choice reaches is taken; the first
+    by name among equals.  Only its name and count come back to the driver.
+    """
+    apps = F.array_distinct(F.filter("app_list", lambda a: a.isNotNull()))
+    devices = session.checkpointed(read_table(spark, data_dir, "device_panel").select(apps.alias("apps")).where(F.size("apps") > 0))
+    chosen, reached = [], 0
+    while len(chosen) < most_apps:
+        names = F.array(*[F.lit(app) for _, app, _, _ in chosen]).cast("array<string>")
+        best = (devices.where(~F.arrays_overlap("apps", names)).select(F.explode("apps").alias("app"))
+                .groupBy("app").count().orderBy(F.desc("count"), "app").first())
+        if best is None:
+            break
+        reached += best["count"]
+        chosen.append((len(chosen) + 1, best["app"], best["count"], reached))
+    return spark.createDataFrame(chosen, "rank int, app string, new_devices bigint, reached_devices bigint")
+
+
 # ---------------------------------------------------------------------------
 # SQL (DuckDB) stating the lookalike result, used by the tests.
 # ---------------------------------------------------------------------------

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.device import os_name
+from millrace.operators.clustering import rewrite_clustered
 from millrace.plans.common import output_dir
 from millrace.plans.device_jobs import device_rows, keyed
 from millrace.plans.sql_text import device_key as key_sql
@@ -82,6 +83,12 @@ def device_profile_history(spark: SparkSession, data_dir: str, table: str | None
     return stored.read().select(*HISTORY_COLUMNS)
 
 
+def device_clustered_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the device table as 64 files, of which a filter on device, city or time reads few."""
+    out = output_dir(spark, "device_clustered_files", out_dir)
+    return rewrite_clustered(device_rows(spark, data_dir), ["device_id", "city", "last_seen"], out)
+
+
 # ---------------------------------------------------------------------------
 # SQL (DuckDB) stating each result, used by the tests.
 # ---------------------------------------------------------------------------
