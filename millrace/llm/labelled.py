@@ -16,7 +16,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int =
     Rows without an id or a label teach nothing.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    drawn = (known.select("doc_id", F.col(label).cast("int").alias("label"))
-             .orderBy(F.xxhash64(F.lit(label), "doc_id"), "doc_id").limit(most))
+    draw = F.xxhash64(F.lit(label), "doc_id")
+    # hashes are spread evenly, so only about twice as many rows as wanted need to be sorted
+    highest = min(2.0 ** 63 - 1024, -2.0 ** 63 + 2.0 ** 64 * 2 * most / max(known.count(), 1))
+    drawn = (known.where(draw <= int(highest)).select("doc_id", F.col(label).cast("int").alias("label"))
+             .orderBy(draw, "doc_id").limit(most))
     drawn = stored(drawn, "labelled_ids")
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")

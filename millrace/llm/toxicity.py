@@ -9,7 +9,7 @@ tasks is the short list of weights that are left.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.labelled import labelled_sample
+from millrace.llm.tables import stored
 from millrace.llm.text_arrays import LETTERS_ONLY, mix, text_bytes, text_slices, words_of
 from millrace.llm.text_functions import text_column
+from millrace.llm.token_store import binary_rows
 
 FEATURE_BITS = 22
 EPOCHS = 3
+CHUNK_BYTES = 64 << 20  # of features that training holds at a time
 RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 3.0, 1.0
 
 
@@ -43,8 +46,8 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         feature, row = word_features(*text_bytes(part.column("text")))
         both = np.unique(row << FEATURE_BITS | feature)
         at = np.searchsorted(both, np.arange(part.num_rows + 1) << FEATURE_BITS)
-        lists = pa.ListArray.from_arrays(at.astype(np.int32), (both & (1 << FEATURE_BITS) - 1).astype(np.int32))
-        yield pa.RecordBatch.from_arrays([lists, part.column("label")], names=["features", "label"])
+        features = binary_rows((both & (1 << FEATURE_BITS) - 1).astype("<i4"), at)
+        yield pa.RecordBatch.from_arrays([features, part.column("label")], names=["features", "label"])
 
 
 class SparseWeights:
@@ -68,8 +71,11 @@ class SparseWeights:
         return text_column(self.score, "double")(text)
 
 
-def ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -> SparseWeights:
-    """Learn weights from the distinct features of each example, in the order given."""
+def ftrl(examples: Callable[[], Iterable[tuple[np.ndarray, int]]], epochs: int = EPOCHS) -> SparseWeights:
+    """Learn weights from the distinct features and the label of each example, in the order given.
+
+    ``examples`` is called once for each epoch, so they need not all be in memory.
+    """
     size = 1 << FEATURE_BITS
     z, n = np.zeros(size + 1), np.zeros(size + 1)  # the last coordinate is the intercept
 
@@ -79,7 +85,7 @@ def ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -
         return -shrunk / ((SMOOTHING + np.sqrt(n[at])) / RATE + L2)
 
     for _ in range(epochs):
-        for features, label in zip(examples, labels):
+        for features, label in examples():
             at = np.append(features, size)
             w = weights(at)
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -50, 50))) - label
@@ -91,13 +97,25 @@ def ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> SparseWeights:
-    """Learn from a bounded sample of ``labels`` (``doc_id``, ``toxic``) and the texts of ``docs``."""
+    """Learn from a bounded sample of ``labels`` (``doc_id``, ``toxic``) and the texts of ``docs``.
+
+    Null and empty texts are examples without words; repeated documents count each time.  Without any
+    label, every text gets a score of one half.  Features are stored and read again part by part in
+    each epoch, so long texts don't fill the driver's memory.
+    """
     sample = labelled_sample(docs, labels, "toxic")
-    rows = sample.mapInArrow(_distinct, "features array<int>, label int").toArrow()
+    rows = stored(sample.mapInArrow(_distinct, "features binary, label int"), "toxic_features")
+    parts = 1 + (rows.agg(F.sum(F.length("features"))).first()[0] or 0) // CHUNK_BYTES
     # the same order in every run, whatever order the tasks ended in
-    examples = [x.values.to_numpy() for x in rows.column("features")]
-    order = np.argsort([int(mix(np.uint64([len(x), x.sum()])).sum()) if len(x) else 0 for x in examples], kind="stable")
-    return ftrl([examples[i] for i in order], rows.column("label").to_numpy()[order])
+    place = F.xxhash64("features")
+    in_order = (rows.repartitionById(parts, F.pmod(place, F.lit(parts)).cast("int"))
+                .sortWithinPartitions(place, "features", "label"))
+
+    def examples() -> Iterator[tuple[np.ndarray, int]]:
+        for features, label in in_order.toLocalIterator():
+            yield np.frombuffer(features, "<i4"), label
+
+    return ftrl(examples)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
