@@ -93,16 +93,27 @@ def recommend(owned: DataFrame, keys: DataFrame, key: str, item: str, best: int
     Where items with common owners are too few, the most common items it lacks fill the list.
     """
     owned = checkpointed(owned.select(key, item).dropna().distinct())
+    popular = owned.groupBy(item).count().orderBy(F.desc("count"), item)
     scored = _best_scored(owned, checkpointed(item_neighbours(owned, key, item)), key, item, best)
-    # enough common items to fill any list: as many as the largest owner has, and ``best`` more
-    most = owned.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    common = [r[item] for r in owned.groupBy(item).count().orderBy(F.desc("count"), item).limit(most + best).collect()]
-    fill = keys.select(key, F.posexplode(F.lit(common).cast("array<string>")).alias("at", item)).select(
-        key, item, (-1.0 - F.col("at")).alias("score"))
-    lacking = (scored.unionByName(fill.join(owned, [key, item], "left_anti"))
-               .groupBy(key, item).agg(F.max("score").alias("score")))
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), item))
-    lists = (lacking.withColumn("place", place).where(F.col("place") <= best).groupBy(key)
-             .agg(F.sort_array(F.collect_list(F.struct("place", item))).alias("found")))
-    items = F.transform("found", lambda f: f[item])
-    return keys.select(key).join(lists, key, "left").select(key, F.coalesce(items, F.array().cast("array<string>")).alias("items"))
+
+    def lists(rows: DataFrame) -> DataFrame:
+        best_rows = rows.withColumn("place", place).where(F.col("place") <= best).groupBy(key)
+        found = best_rows.agg(F.sort_array(F.collect_list(F.struct("place", item))).alias("found"))
+        return found.select(key, F.transform("found", lambda f: f[item]).alias("items"))
+
+    full = checkpointed(lists(scored))
+    found = keys.select(key).join(full, key, "left").withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
+    short = checkpointed(found.where(F.size("items") < best))
+    if short.isEmpty():
+        return found
+    # enough common items to fill any of the short lists: as many as the largest of their owners has, and more
+    owned = owned.join(short.select(key), key, "left_semi")
+    most = owned.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    common = [r[item] for r in popular.limit(most + 2 * best).collect()]
+    fill = short.select(key, "items", F.posexplode(F.lit(common).cast("array<string>")).alias("at", item)).where(
+        ~F.array_contains("items", F.col(item))).select(key, item, (-1.0 - F.col("at")).alias("score"))
+    scored = short.select(key, F.posexplode("items").alias("at", item)).select(key, item, (1.0 / (1 + F.col("at"))).alias("score"))
+    filled = lists(scored.unionByName(fill.join(owned, [key, item], "left_anti")))
+    return found.where(F.size("items") == best).unionByName(
+        short.select(key).join(filled, key, "left").select(key, F.coalesce("items", F.array().cast("array<string>")).alias("items")))

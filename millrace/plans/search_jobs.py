@@ -31,7 +31,9 @@ def best_matches(docs: DataFrame, queries: DataFrame, best: int = BEST) -> DataF
     rarity = F.log(1 + (F.lit(float(total["n"])) - F.col("h") + 0.5) / (F.col("h") + 0.5))
     terms = maybe_broadcast(checkpointed(asked.join(holders, "term").select("term", "item_id", rarity.alias("rarity"))))
     weight = F.col("rarity") * 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("len") / F.lit(total["mean"]))
-    scores = held.join(terms, "term").groupBy("item_id", "doc_id").agg(F.sum(weight).alias("score"))
+    # dealt by document first: a common word links every query with every document, and these rows
+    # are then summed and cut to the best ones where they are made
+    scores = held.repartition("doc_id").join(terms, "term").groupBy("item_id", "doc_id").agg(F.sum(weight).alias("score"))
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
     return scores.withColumn("rank", rank).where(F.col("rank") <= best).select("item_id", "rank", "doc_id", "score")
 
