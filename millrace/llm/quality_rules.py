@@ -32,6 +32,9 @@ FARTHEST = 10.5
 # Least standard deviation of each statistic, so that a group of equal texts keeps a width.
 LEAST_WIDTH = (0.01, 0.02, 0.02, 0.02)
 
+# Estimates are made from texts with this many words.
+LEAST_WORDS = 50
+
 FEATURES = ("x0", "x1", "x2", "x3")
 # (row, column) of a lower triangle, row by row
 PAIRS = tuple((i, j) for i in range(len(FEATURES)) for j in range(i + 1))
@@ -53,9 +56,9 @@ describe_text = text_column(_describe, "struct<" + ",".join([f"{k}:long" for k i
                                                             + [f"{x}:double" for x in FEATURES]) + ">")
 
 
-def fails_limits() -> Column:
-    """Under 50 words, or more than half of the words in repeated three-word runs."""
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+def fails_limits(least_words: int = LEAST_WORDS) -> Column:
+    """Under ``least_words`` words, or more than half of the words in repeated three-word runs."""
+    return (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
 def _distance(of: str = "") -> Column:
@@ -138,28 +141,33 @@ def fit_outlier_rule(described: DataFrame) -> DataFrame:
                   .select("of_lang", "of_source", "share", "own", "common"), "mcd_rule")
 
 
-def judge(described: DataFrame, rule: DataFrame, farthest: float = FARTHEST) -> DataFrame:
-    """Add ``base_failed``, ``distance`` and ``kept`` to rows with the text statistics."""
+def judge(described: DataFrame, rule: DataFrame, farthest: float = FARTHEST, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Add ``base_failed``, ``distance`` and ``kept`` to rows with the text statistics.
+
+    The statistics of a text vary with the root of its length, so those of texts shorter than the
+    estimates were made from are judged by that much more mildly.
+    """
+    mildness = F.sqrt(F.least(F.col("n_words") / LEAST_WORDS, F.lit(1.0)))
     near = F.col("distance") <= farthest
     own, common = (_distance(f"{of}.") / F.col(f"{of}.width") for of in ("own", "common"))
     return (described.join(small_side(rule), F.col("lang").eqNullSafe(F.col("of_lang"))
                            & F.col("source").eqNullSafe(F.col("of_source")), "left")
-            .withColumn("base_failed", fails_limits())
-            .withColumn("distance", F.sqrt(F.col("share") * own + (1 - F.col("share")) * common))
+            .withColumn("base_failed", fails_limits(least_words))
+            .withColumn("distance", mildness * F.sqrt(F.col("share") * own + (1 - F.col("share")) * common))
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(near, F.lit(True)))
             .drop(*rule.columns))
 
 
-def keep_by_quality(docs: DataFrame, farthest: float = FARTHEST) -> DataFrame:
+def keep_by_quality(docs: DataFrame, farthest: float = FARTHEST, least_words: int = LEAST_WORDS) -> DataFrame:
     """The rows of ``docs`` (``text``, ``lang``, ``source``, any others) that pass all rules.
 
-    A null text has no words and fails.  A null language or source is a group of its own.
+    A null text has no words and fails if ``least_words`` is 1 or more.  A null language or source is a group of its own.
     Repeated rows are judged alike.
     """
     described = docs.select("lang", "source", describe_text("text").alias("d")).select("lang", "source", "d.*")
     rule = fit_outlier_rule(stored(described, "text_statistics"))
     rows = docs.select(F.struct("*").alias("row"), "lang", "source", describe_text("text").alias("d"))
-    return judge(rows.select("row", "lang", "source", "d.*"), rule, farthest).where("kept").select("row.*")
+    return judge(rows.select("row", "lang", "source", "d.*"), rule, farthest, least_words).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
