@@ -18,8 +18,8 @@ from millrace.llm.tables import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and outlying documents."""
-    return keep_by_quality(docs)
+    """Drop empty, repetitive and outlying documents; short ones can be packed like others."""
+    return keep_by_quality(docs, least_words=1)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
