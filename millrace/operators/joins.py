@@ -16,7 +16,7 @@ BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def _row_bytes(df: DataFrame) -> F.Column:
-    """Approximate in-memory bytes of a row: text and binary lengths plus 8 per other value."""
+    """Approximate in-memory bytes of a row: text and binary lengths plus 8 per other value, also in arrays."""
     parts = [F.lit(8 * len(df.columns))]
     for field in df.schema.fields:
         t = field.dataType.simpleString()
@@ -24,6 +24,8 @@ def _row_bytes(df: DataFrame) -> F.Column:
             parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
         elif t.startswith("array<string"):
             parts.append(F.coalesce(F.octet_length(F.array_join(F.col(field.name), "")), F.lit(0)))
+        elif t.startswith("array<"):
+            parts.append(8 * F.coalesce(F.array_size(F.col(field.name)), F.lit(0)))
     total = parts[0]
     for p in parts[1:]:
         total = total + p
