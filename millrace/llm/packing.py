@@ -17,6 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -122,6 +123,15 @@ def _pieces(capacity: int, end_id: int, vocabulary: str | None):
     return run
 
 
+def _by_length(capacity: int):
+    """One row per task: how many pieces of each length, from 1 on, earlier tasks have."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        before = np.zeros(capacity, np.int64)
+        before[rows["length"] - 1] = rows["before"]
+        return pd.DataFrame({"task": rows["task"].iloc[:1], "before": [before]})
+    return run
+
+
 def _place(plan: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_length, first_number, sequence, each, offset = plan
@@ -157,10 +167,12 @@ def packed_pieces(docs: DataFrame, capacity: int = 4096, end_id: int = 1, vocabu
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = Plan(counts, capacity).table()
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = stored(by_task.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")),
+    before = stored(by_task.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+                    .groupBy("task").applyInPandas(_by_length(capacity), "task int, before array<long>"),
                     "packing_offsets")
-    return (pieces.join(small_side(before), ["task", "length"])
-            .select("doc_id", "piece", "start", "length", "ids", (F.col("number") + F.col("before")).alias("number"))
+    number = F.col("number") + F.element_at("before", F.col("length").cast("int"))
+    return (pieces.join(small_side(before), "task")
+            .select("doc_id", "piece", "start", "length", "ids", number.alias("number"))
             .mapInArrow(_place(plan), "doc_id long, piece int, start long, length long, ids binary, "
                                       "sequence_id long, offset long"))
 
