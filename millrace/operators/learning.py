@@ -9,7 +9,7 @@ per task, bounded by the app and tag vocabularies rather than by its row count.
   model; ``predict_tags`` joins it to the apps of every profile and sums it up.  Neither the
   number of Spark jobs nor the driver's memory depends on the vocabularies.
 * ``segment_devices`` clusters profiles with k-means under cosine distance on tag and app
-  vectors, hashed to a fixed width and scaled to unit length.
+  vectors, hashed to a width that grows with the vocabulary and scaled to unit length.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ HELD_OUT_PERCENT = 20
 LEAST_SHARE = 0.05
 # An app on this many devices is trusted half.
 HALF_TRUST = 2.0
-HASHED_WIDTH = 1 << 14
+# Slots of a hashed vector for each distinct value, so that few values share one.
+SLOTS_PER_VALUE = 4
 
 
 def device_profiles(rows: DataFrame, key: str = "device_key", apps: str = "app_list",
@@ -134,6 +135,12 @@ def tag_model_quality(scored: DataFrame, key: str = "device_key") -> DataFrame:
         F.greatest(share, 1 - share).alias("baseline_accuracy"))
 
 
+def _hashed_width(profiles: DataFrame, names: str) -> int:
+    """A power of two with at least ``SLOTS_PER_VALUE`` slots for each distinct value of an array column."""
+    n = profiles.select(F.explode(names).alias("value")).agg(F.approx_count_distinct("value")).first()[0]
+    return 1 << (SLOTS_PER_VALUE * max(n, 4) - 1).bit_length()
+
+
 def segment_devices(profiles: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 20,
                     restarts: int = 3, key: str = "device_key") -> DataFrame:
     """``[key, segment, n_tags, n_apps]``; devices with neither tags nor apps get a null segment.
@@ -155,7 +162,8 @@ def segment_devices(profiles: DataFrame, k: int = 8, seed: int = 7, max_iter: in
     try:
         feats = usable
         for names, vector in (("tags", "_tv"), ("apps", "_av")):
-            feats = HashingTF(inputCol=names, outputCol=vector, binary=True, numFeatures=HASHED_WIDTH).transform(feats)
+            feats = HashingTF(inputCol=names, outputCol=vector, binary=True,
+                              numFeatures=_hashed_width(usable, names)).transform(feats)
         feats = Normalizer(inputCol="_tv", outputCol="_tn", p=2.0).transform(feats)
         feats = Normalizer(inputCol="_av", outputCol="_an", p=2.0).transform(feats)
         feats = VectorAssembler(inputCols=["_tn", "_an"], outputCol="features").transform(feats)
