@@ -85,7 +85,7 @@ def device_daily_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     (data_date, row-hash slice), about one file per slice.
     """
     rows = device_rows(spark, data_dir)
-    deduped = partitioned_layout(rows.distinct(), "data_date", _table_bytes(spark, data_dir))
+    deduped = partitioned_layout(rows.distinct(), "data_date", _table_bytes(spark, data_dir), sized_by=rows)
     out = output_dir(spark, "device_daily_dedup", out_dir)
     write_parquet(deduped, out, mode="overwrite", partition_by=["data_date"])
     return spark.read.parquet(out).select(*DEVICE_COLUMNS)

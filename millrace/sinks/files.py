@@ -89,14 +89,16 @@ def numbered_slices(df: DataFrame, partition_col: str, slices: dict, place: Colu
 
 
 def partitioned_layout(df: DataFrame, partition_col: str, total_bytes: int, place: Column | None = None,
-                       target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+                       target_bytes: int = TARGET_FILE_BYTES, sized_by: DataFrame | None = None) -> DataFrame:
     """Lay rows out for a write partitioned by ``partition_col``, in files of about ``target_bytes``.
 
     Every value gets slices by its own share of the rows, so a value with a third of them gets
     a third of the files.  Rows are dealt by ``place``, by default a hash of the whole row; name
-    their place in the input where rows may repeat, or all copies meet in one slice.
+    their place in the input where rows may repeat, or all copies meet in one slice.  The shares
+    are counted in ``sized_by`` if ``df`` is costly; it must hold every partition value of ``df``.
     """
-    rows = dict(df.groupBy(partition_col).count().collect())  # one row per partition value
+    counted = df if sized_by is None else sized_by
+    rows = dict(counted.groupBy(partition_col).count().collect())  # one row per partition value
     all_rows = sum(rows.values())
     slices = {v: max(1, -(-total_bytes * n // (all_rows * target_bytes))) for v, n in rows.items()}
     return numbered_slices(df, partition_col, slices, F.xxhash64(*df.columns) if place is None else place)
