@@ -65,6 +65,23 @@ def test_recommendations_count_every_pair_with_a_common_owner(spark, monkeypatch
         assert not set(items) & own[k] and [score(k, b) for b in items] == pytest.approx(want)
 
 
+def test_every_block_of_recommendations_gets_one_row_per_item_and_key(spark, monkeypatch, scratch):
+    # made-up owners: all pairs of 60 items have a common owner
+    plain = recommend._best_of_block
+
+    def counted(owned, close, best):
+        with open(os.path.join(scratch, f"{os.getpid()}-{len(os.listdir(scratch))}"), "w") as out:
+            out.write(f"{len(owned)} {len(close)}")
+        return plain(owned, close, best)
+
+    monkeypatch.setattr(recommend, "_best_of_block", counted)
+    owned = spark.range(200).select(F.col("id").alias("k"), F.explode(F.sequence(F.lit(0), F.lit(59))).alias("n"))
+    owned = owned.where("(k + n) % 3 > 0").select("k", F.concat(F.lit("i"), "n").alias("i"))
+    assert recommend.recommend(owned, owned.select("k").distinct(), "k", "i").count() == 200
+    sizes = [tuple(map(int, open(os.path.join(scratch, f)).read().split())) for f in os.listdir(scratch)]
+    assert sizes and all(keys <= 200 and items <= 60 for keys, items in sizes)
+
+
 def test_history_merged_by_day_and_merged_again(spark, scratch):
     # made-up loads: a changed city, a day without a report, a report twice a day, an unusable id
     days = {1: [("A", "oslo", 9)], 2: [("A", "OSLO", 9), ("b", None, 9)], 3: [("a ", "bern", 8), ("a", "oslo", 9)],
