@@ -65,6 +65,9 @@ def _remaining_files(spark: SparkSession, root: str) -> dict[str, list[str]]:
 def read_remaining(spark: SparkSession, root: str) -> DataFrame:
     """All rows of the table but the erased ones."""
     root = session.qualify(spark, root)
+    if not session.exists(spark, f"{root}/_erasures") and any(
+            not f.path.rsplit("/", 1)[-1].startswith(("_", ".")) for f in session.list_dir(spark, root)):
+        return spark.read.parquet(session.glob_escape(root))  # no need to name each of its files
     parts = [spark.read.option("basePath", base).parquet(*map(session.glob_escape, files))
              for base, files in _remaining_files(spark, root).items()]
     if not parts:
@@ -91,7 +94,7 @@ def erase_rows(spark: SparkSession, root: str, doomed: Column, partition: str) -
         F.count(F.lit(1)).alias("n"), F.count_if("_erased").alias("erased")))
     touched = per_file.where("erased > 0")
     # names of files only
-    names = {session.qualify(spark, session.file_path(spark, r["file"])) for r in touched.select("file").collect()}
+    names = set(session.file_paths(spark, [r["file"] for r in touched.select("file").collect()]))
     if names:
         run = session.run_stamp()
         target = f"{root}/_rewritten/{run}"
