@@ -14,6 +14,7 @@ per task, bounded by the app and tag vocabularies rather than by its row count.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -30,6 +31,8 @@ HELD_OUT_PERCENT = 20
 LEAST_SHARE = 0.05
 # An app on this many devices is trusted half.
 HALF_TRUST = 2.0
+# Devices whose tags one task predicts, at most.
+DEVICES_PER_TASK = 50_000
 # Slots of a hashed vector for each distinct value, so that few values share one.
 SLOTS_PER_VALUE = 4
 
@@ -86,7 +89,7 @@ def tag_evidence(profiles: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     gain = (F.log((share + LEAST_SHARE) / LEAST_SHARE)
             - F.log((1 - share + LEAST_SHARE) / (1 + LEAST_SHARE)))
     return (holders.select("app", trust.alias("trust")),
-            pairs.join(holders, "app").select("app", "tag", (trust * gain).alias("weight")),
+            session.checkpointed(pairs.join(holders, "app").select("app", "tag", (trust * gain).alias("weight"))),
             session.checkpointed(tags))
 
 
@@ -98,9 +101,11 @@ def predict_tags(evidence: tuple[DataFrame, DataFrame, DataFrame], profiles: Dat
     that most devices hold.
     """
     apps, pairs, tags = evidence
-    installed = profiles.select(key, F.explode("apps").alias("app"))
-    trust = installed.join(apps, "app").groupBy(key).agg(F.sum("trust").alias("trust"))
-    shared = installed.join(pairs, "app").groupBy(key, "tag").agg(F.sum("weight").alias("weight"))
+    # a task sums up every tag of its devices, so it gets a bounded number of them
+    tasks = max(profiles.sparkSession.sparkContext.defaultParallelism, math.ceil(profiles.count() / DEVICES_PER_TASK))
+    installed = profiles.repartition(tasks, key).select(key, F.explode("apps").alias("app"))
+    trust = installed.join(maybe_broadcast(apps), "app").groupBy(key).agg(F.sum("trust").alias("trust"))
+    shared = installed.join(maybe_broadcast(pairs), "app").groupBy(key, "tag").agg(F.sum("weight").alias("weight"))
     # tags of most devices can be likely without any evidence; there are at most twice as many
     # of them as a device has tags on average
     common = [r["tag"] for r in tags.where("prior >= 0").select("tag").collect()]
