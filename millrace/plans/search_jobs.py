@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from millrace.session import checkpointed
 from millrace.sources.files import read_table
 
 BEST = 10
+# Pairs of query and document that one task scores, at most.
+PAIRS_PER_TASK = 2_000_000
 
 
 def best_matches(docs: DataFrame, queries: DataFrame, best: int = BEST) -> DataFrame:
@@ -32,8 +36,9 @@ def best_matches(docs: DataFrame, queries: DataFrame, best: int = BEST) -> DataF
     terms = maybe_broadcast(checkpointed(asked.join(holders, "term").select("term", "item_id", rarity.alias("rarity"))))
     weight = F.col("rarity") * 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("len") / F.lit(total["mean"]))
     # dealt by document first: a common word links every query with every document, and these rows
-    # are then summed and cut to the best ones where they are made
-    scores = held.repartition("doc_id").join(terms, "term").groupBy("item_id", "doc_id").agg(F.sum(weight).alias("score"))
+    # are then summed and cut to the best ones where they are made, a bounded number in each task
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total["n"] * queries.count() / PAIRS_PER_TASK))
+    scores = held.repartition(tasks, "doc_id").join(terms, "term").groupBy("item_id", "doc_id").agg(F.sum(weight).alias("score"))
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
     return scores.withColumn("rank", rank).where(F.col("rank") <= best).select("item_id", "rank", "doc_id", "score")
 
