@@ -63,7 +63,7 @@ def compact_files(spark: SparkSession, df: DataFrame, files: Sequence[session.Fi
     bytes_before = sum(f.size for f in files)
     n = n_files or target_files(bytes_before, target_bytes)
     rows_before = df.count()
-    laid = df.coalesce(1) if n == 1 else df.repartition(n)
+    laid = df.repartition(n)  # also for one file, or a single task opens all the small ones in turn
     laid.write.mode("error").partitionBy(*partition_by).parquet(dst)
     out = session.data_files(spark, dst)
     rows_after = spark.read.parquet(dst).count()

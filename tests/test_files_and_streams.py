@@ -48,6 +48,13 @@ def test_compact_all_partitions_restarts(spark, sf001, scratch):
     assert again == first
 
 
+def test_all_tasks_read_for_a_single_file(spark, scratch):
+    rows = spark.range(0, 80, 1, 8).withColumn("task", F.spark_partition_id())
+    rep = compaction.compact_files(spark, rows, [], [scratch + "/in"], scratch + "/out", 1)
+    assert rep.files_after == 1 and rep.rows_after == 80
+    assert spark.read.parquet(scratch + "/out").select("task").distinct().count() == 8
+
+
 def test_text_table_loads_append_and_report_files(spark, scratch):
     stage = scratch + "/stage"
     os.makedirs(stage)
