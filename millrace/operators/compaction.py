@@ -40,15 +40,16 @@ class CompactionReport:
 
 
 def select_files(spark: SparkSession, partition_dir: str, prefix: str = "") -> list[session.FileInfo]:
-    """Data files directly inside one partition directory whose name starts with ``prefix``."""
-    out = []
-    for f in session.list_dir(spark, partition_dir):
-        name = f.path.rstrip("/").rsplit("/", 1)[-1]
-        if f.is_dir or name.startswith("_") or name.startswith("."):
-            continue
-        if name.startswith(prefix):
-            out.append(f)
-    return out
+    """Data files directly inside one partition directory whose name starts with ``prefix``.
+
+    Spark lists them, as asking the file system for each of many thousand files takes minutes.
+    """
+    if not session.exists(spark, partition_dir):
+        return []
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", session.glob_escape(prefix) + "*")
+             .load(partition_dir).select("path", "length").collect())
+    folder = session.qualify(spark, partition_dir).rstrip("/")
+    return [session.FileInfo(path, size, False) for path, size in found if path.rsplit("/", 1)[0] == folder]
 
 
 def target_files(total_bytes: int, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:

@@ -55,6 +55,18 @@ def test_all_tasks_read_for_a_single_file(spark, scratch):
     assert spark.read.parquet(scratch + "/out").select("task").distinct().count() == 8
 
 
+def test_partition_files_are_listed_by_spark(spark, scratch, monkeypatch):
+    part = scratch + "/t/data_date=20260901"
+    spark.range(0, 30, 1, 3).write.parquet(part)
+    monkeypatch.setattr(compaction.session, "list_dir", None)  # asks for each file on its own
+    files = compaction.select_files(spark, part, "part-0000")
+    assert {f.path.rsplit("/", 1)[1]: f.size for f in files} == {
+        os.path.basename(f): os.path.getsize(f) for f in glob.glob(part + "/part-*")}
+    assert len(compaction.select_files(spark, part, "part-00001")) == 1
+    assert compaction.select_files(spark, part, "none") == []
+    assert compaction.select_files(spark, scratch + "/t/data_date=20260902") == []
+
+
 def test_text_table_loads_append_and_report_files(spark, scratch):
     stage = scratch + "/stage"
     os.makedirs(stage)
