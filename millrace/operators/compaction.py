@@ -52,6 +52,12 @@ def select_files(spark: SparkSession, partition_dir: str, prefix: str = "") -> l
     return [session.FileInfo(path, size, False) for path, size in found if path.rsplit("/", 1)[0] == folder]
 
 
+def _file_totals(files: DataFrame) -> dict[int, tuple[int, int]]:
+    """Number and total size of each date's files, summed by tasks as there may be very many."""
+    totals = files.groupBy("data_date").agg(F.count("*"), F.sum("length")).collect()
+    return {date: (n, size) for date, n, size in totals}
+
+
 def target_files(total_bytes: int, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:
     return max(1, math.ceil(total_bytes / target_bytes))
 
@@ -117,36 +123,38 @@ def compact_all_partitions(spark: SparkSession, table_root: str, dst_root: str,
     scratch in a new staging folder.
     """
     session.refuse_overlap(spark, [table_root], dst_root)
-    parts = {}
+    parts = []
     for d in session.list_dir(spark, table_root):
         name = d.path.rstrip("/").rsplit("/", 1)[-1]
         if d.is_dir and name.startswith("data_date="):
-            parts[int(name.split("=", 1)[1])] = d.path
+            parts.append(int(name.split("=", 1)[1]))
     reports: list[CompactionReport] = []
-    pending = {}
-    for date, path in sorted(parts.items()):
+    pending = []
+    for date in sorted(parts):
         stats = session.read_small_text(spark, f"{dst_root}/data_date={date}/_DONE")
         if stats is not None:
             reports.append(CompactionReport(date, *[int(x) for x in stats.split(",")]))
             continue
-        files = select_files(spark, path)
-        pending[date] = (files, sum(f.size for f in files))
+        pending.append(date)
     if pending:
         staging = f"{dst_root}/_staging/run_{session.run_stamp()}"
-        counts_n = {d: target_files(b, target_bytes) for d, (_, b) in pending.items()}
-        df = spark.read.parquet(table_root).where(F.col("data_date").isin(list(pending)))
+        is_pending = F.col("data_date").isin(pending)
+        totals = _file_totals(spark.read.format("binaryFile").load(table_root).where(is_pending))
+        counts_n = {d: target_files(totals.get(d, (0, 0))[1], target_bytes) for d in pending}
+        df = spark.read.parquet(table_root).where(is_pending)
         laid = numbered_slices(df, "data_date", counts_n, place_in_input())
         laid.write.partitionBy("data_date").parquet(staging)
         before = dict(df.groupBy("data_date").count().collect())
         after = dict(spark.read.parquet(staging).groupBy("data_date").count().collect())
-        for date, (fs, b) in sorted(pending.items()):
+        for date in pending:
+            files_before, bytes_before = totals.get(date, (0, 0))
             if before.get(date, 0) != after.get(date, 0):
                 raise RuntimeError(f"row count mismatch for data_date={date}: "
                                    f"{before.get(date, 0)} in, {after.get(date, 0)} out")
             staged = f"{staging}/data_date={date}"
             out = session.data_files(spark, staged)
-            rep = CompactionReport(date, len(fs), b, before.get(date, 0), len(out), sum(f.size for f in out),
-                                   after.get(date, 0))
+            rep = CompactionReport(date, files_before, bytes_before, before.get(date, 0), len(out),
+                                   sum(f.size for f in out), after.get(date, 0))
             # the marker travels with the folder, so a published date is always complete
             session.touch(spark, f"{staged}/_DONE", ",".join(str(x) for x in rep.as_row()[1:]))
             if not session.rename(spark, staged, f"{dst_root}/data_date={date}"):

@@ -67,6 +67,17 @@ def test_partition_files_are_listed_by_spark(spark, scratch, monkeypatch):
     assert compaction.select_files(spark, scratch + "/t/data_date=20260902") == []
 
 
+def test_compact_all_partitions_sums_sizes_in_tasks(spark, sf001, scratch, monkeypatch):
+    src = scratch + "/src"
+    _small_device_files(spark, sf001, src)
+    listed, list_dir = [], compaction.session.list_dir
+    monkeypatch.setattr(compaction.session, "list_dir", lambda s, path: listed.append(path) or list_dir(s, path))
+    for r in compaction.compact_all_partitions(spark, src, scratch + "/dst"):
+        files = glob.glob(f"{src}/data_date={r.data_date}/*.parquet")
+        assert (r.files_before, r.bytes_before) == (len(files), sum(map(os.path.getsize, files)))
+    assert listed == [src]
+
+
 def test_text_table_loads_append_and_report_files(spark, scratch):
     stage = scratch + "/stage"
     os.makedirs(stage)
